@@ -15,12 +15,16 @@ NULLs. On 1..5 this gives (1.5, 3, 4.5), which Spark's ``percentile`` does not.
 Distributed plan (no global sort, no collect, no single task holding all
 values):
 
-1. a histogram of distinct values with their multiplicity (map-side combined);
-2. approximate splitters per group cut the histogram into buckets whose value
-   ranges are ordered;
+1. approximate splitters per group (a mergeable quantile sketch) cut the
+   values into buckets whose value ranges are ordered;
+2. a histogram of distinct values per bucket with their multiplicity
+   (map-side combined);
 3. bucket totals (small) give each bucket's first and last position;
 4. only the buckets that hold one of the six wanted positions get a running
    sum, partitioned by bucket, to find the exact value at each position.
+
+A hot value (say, a third of all rows) is one histogram row with a large count,
+so skew never reaches a single task.
 """
 
 from __future__ import annotations
@@ -71,20 +75,21 @@ def median_of_halves(
     """
     by = list(by)
     v = values.select(*by, F.col(value).alias("v")).where(F.col("v").isNotNull())
-    hist = v.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
 
+    # Rank-balanced splitters from a mergeable sketch: buckets of similar size.
     fractions = [i / buckets for i in range(1, buckets)]
-    splits = hist.groupBy(*by).agg(
-        F.percentile_approx("v", fractions, 1000).alias("splits")
-    )
-    bucketed = _join(hist, splits, by).select(
-        *by,
-        "v",
-        "c",
-        F.size(F.filter("splits", lambda s: s < F.col("v"))).alias("bucket"),
+    sketch = F.percentile_approx("v", fractions, 1000).alias("splits")
+    splits = v.groupBy(*by).agg(sketch) if by else v.agg(sketch)
+    bucket = F.size(F.filter("splits", lambda s: s < F.col("v")))
+    hist = (
+        _join(v, splits, by)
+        .groupBy(*by, bucket.alias("bucket"), "v")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
 
-    totals = bucketed.groupBy(*by, "bucket").agg(F.sum("c").alias("bc"))
+    # Each bucket's first position and the group size; the positions wanted
+    # from a bucket are those inside its range (six per group in total).
+    totals = hist.groupBy(*by, "bucket").agg(F.sum("c").alias("bc"))
     running = Window.partitionBy(*by).orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -93,26 +98,25 @@ def median_of_halves(
         "bucket",
         (F.sum("bc").over(running) - F.col("bc")).alias("lo"),
         F.sum("bc").over(running).alias("hi"),
+        F.sum("bc").over(Window.partitionBy(*by)).alias("n"),
     )
-    counts = totals.groupBy(*by).agg(F.sum("bc").alias("n"))
-    wanted = counts.select(*by, F.explode(_positions(F.col("n"))).alias("p")).select(
-        *by, "p.which", "p.pos"
-    )
-    # At most `buckets` range rows per group.
-    targets = _join(wanted, ranges, by).where(
-        (F.col("lo") <= F.col("pos")) & (F.col("pos") < F.col("hi"))
+    targets = (
+        ranges.select(*by, "bucket", "lo", "hi", F.explode(_positions(F.col("n"))).alias("p"))
+        .select(*by, "bucket", "lo", "hi", "p.which", "p.pos")
+        .where((F.col("lo") <= F.col("pos")) & (F.col("pos") < F.col("hi")))
     )
+    if not by:
+        # Six rows at most.
+        targets = F.broadcast(targets)
 
-    in_targets = bucketed.join(
-        targets.select(*by, "bucket").distinct(), [*by, "bucket"], "left_semi"
-    )
-    within = Window.partitionBy(*by, "bucket").orderBy("v").rowsBetween(
+    # Running count inside the wanted buckets only, one window per bucket.
+    within = Window.partitionBy(*by, "bucket", "which").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cumulated = in_targets.select(*by, "bucket", "v", "c", F.sum("c").over(within).alias("cum"))
-    picked = cumulated.join(targets, [*by, "bucket"]).where(
-        (F.col("lo") + F.col("cum") - F.col("c") <= F.col("pos"))
-        & (F.col("pos") < F.col("lo") + F.col("cum"))
+    candidates = hist.join(targets, [*by, "bucket"])
+    cum = F.col("lo") + F.sum("c").over(within)
+    picked = candidates.withColumn("cum", cum).where(
+        (F.col("cum") - F.col("c") <= F.col("pos")) & (F.col("pos") < F.col("cum"))
     )
 
     def at(name: str) -> Column:

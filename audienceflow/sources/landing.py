@@ -64,11 +64,16 @@ def typed_feed(landing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     Text the job compares as text (ids, codes, names, attributes) is kept as
     delivered, untrimmed and case kept, with empty strings as NULL. One output
-    row per input row, repeats kept. ``extra`` names further columns to carry
-    along unchanged (feed columns get empty strings as NULL).
+    row per input row, repeats kept. ``extra`` names further input columns to
+    carry along unchanged, under their own names.
     """
-    t = {c: blank_to_null(F.col(c)) for c in FEED_COLUMNS}
-    carried = [t[c].alias(c) if c in t else F.col(c) for c in extra]
+    used = (
+        "shoulv_userid", "businesstype", "actiontype", "analysis_date", "order_amount", "ent_id",
+        "ent_name", "user_source", "source", "city", "province", "country", "user_mobile",
+        "user_gender", "sourcetype", "user_createtime", "user_birthday",
+    )
+    t = {c: blank_to_null(F.col(c)) for c in used}
+    carried = [F.col(c) for c in extra]
     code = business_code(t["businesstype"])
     return landing.select(
         F.col("batch_id").cast("bigint").alias("batch_id"),
