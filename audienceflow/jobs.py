@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from audienceflow.operators import dimensions, facts, profiles, quality, reporting, scoring
 from audienceflow.operators.relational import not_in
 from audienceflow.plans.replay import Replay
+from audienceflow.plans.warehouse import Warehouse, scratch_root
 from audienceflow.sources import tables
 from audienceflow.sources.landing import typed_feed
 
@@ -65,7 +66,10 @@ def feed_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_events(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.invalid_events(tables.landing(spark, folder))
+    """Quarantine the rows the job ignores, then count them per batch and raw value."""
+    wh = Warehouse(spark, scratch_root(spark, "quarantine"))
+    wh.replace_all_batches("event_quarantine", quality.quarantine_rows(tables.landing(spark, folder)))
+    return quality.invalid_events(wh.read("event_quarantine"))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

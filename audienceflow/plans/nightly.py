@@ -2,7 +2,8 @@
 
 Steps, in order (each writes one or more tables):
 
-1. ``event_archive``   valid rows, 62 raw columns, by event day;
+1. ``event_archive``   valid rows, 62 raw columns, by event day; invalid
+                       rows unchanged, with their reason, to the quarantine;
 2. ``brands``          brand history, then increment, against the registry
                        as it stood; then the brand registry is rebuilt;
 3. ``consumers``       the same for customers, from all rows of the batch;
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from audienceflow.functions.feed_columns import blank_to_null, is_valid_business, iso_day
-from audienceflow.operators import dimensions, facts, profiles, scoring
+from audienceflow.operators import dimensions, facts, profiles, quality, scoring
 from audienceflow.plans.warehouse import OUTPUT_TABLES, Warehouse
 from audienceflow.sources.landing import FEED_COLUMNS, typed_feed
 
@@ -63,19 +64,28 @@ class NightlyRun:
 
     # -- helpers ----------------------------------------------------------------
 
-    def _counted(self, table: str, df: DataFrame) -> tuple[DataFrame, Observation]:
-        obs = Observation(table)
-        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    # Rows are counted while they are written (an observed metric, no extra
+    # job). A plan the optimizer proved empty reports no metric; its table is
+    # then counted from storage.
+
+    @staticmethod
+    def _observed(obs: Observation) -> int | None:
+        try:
+            return int(obs.get["rows"])
+        except Exception:
+            return None
 
     def _replace_batch(self, table: str, df: DataFrame) -> None:
-        counted, obs = self._counted(table, df)
-        self.wh.replace_batch(table, self.batch_id, counted)
-        self.counts[table] = int(obs.get["rows"])
+        obs = Observation(f"{table}-{self.batch_id}")
+        self.wh.replace_batch(table, self.batch_id, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        n = self._observed(obs)
+        self.counts[table] = n if n is not None else self.wh.read_batch(table, self.batch_id).count()
 
     def _replace(self, table: str, df: DataFrame) -> None:
-        counted, obs = self._counted(table, df)
-        self.wh.replace(table, counted)
-        self.counts[table] = int(obs.get["rows"])
+        obs = Observation(f"{table}-{self.batch_id}")
+        self.wh.replace(table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        n = self._observed(obs)
+        self.counts[table] = n if n is not None else self.wh.read(table).count()
 
     def _registry_before(self, history: str, key: str, initial: str) -> DataFrame:
         others = self.wh.read(history).where(F.col("batch_id") != F.lit(self.batch_id))
@@ -84,9 +94,11 @@ class NightlyRun:
     # -- steps ----------------------------------------------------------------
 
     def event_archive(self) -> None:
+        """Valid rows to the archive; the others, unchanged, to the quarantine."""
         keep = is_valid_business(blank_to_null(F.col("businesstype")))
         day = iso_day(blank_to_null(F.col("analysis_date"))).alias("event_date")
         self._replace_batch("event_archive", self.raw.where(keep).select(*FEED_COLUMNS, day))
+        self.wh.replace_batch("event_quarantine", self.batch_id, quality.quarantine_rows(self.raw))
 
     def brands(self) -> None:
         registry = self._registry_before("brand_history", "brand_id", "known_brands")

@@ -22,6 +22,8 @@ so empty or missing tables read as empty frames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,12 +74,30 @@ TABLES: dict[str, tuple[str, bool, bool]] = {
                           "channel_code string, province string", False, False),
     "insight_history": (INSIGHT, True, True),
 }
+# Invalid landing rows, unchanged, with the reason they were set aside. Kept
+# next to the fifteen output tables, not counted among them.
+QUARANTINE = ARCHIVE + ", reason string"
+SIDE_TABLES = {"event_quarantine": (QUARANTINE, True, False)}
+
 # Copies of the state that existed before the first batch.
 INITIAL = {
     "known_brands": "brand_id string",
     "known_consumers": "user_id string",
 }
 OUTPUT_TABLES = tuple(TABLES)
+TABLES.update(SIDE_TABLES)
+
+
+def scratch_root(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory); a session without one is a configuration error.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return f"{base.rstrip('/')}/audienceflow/{purpose}-{uuid.uuid4().hex}"
 
 
 def _schema(spark: SparkSession, ddl: str) -> StructType:
