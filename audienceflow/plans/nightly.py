@@ -16,7 +16,9 @@ Steps, in order (each writes one or more tables):
 8. ``insights``        distinct audience-insight rows.
 
 Every step replaces the batch's own folder, so a rerun after a stop at any
-step -- or a second full run -- converges to the same tables. ``steps`` runs
+step -- or a second full run -- converges to the same tables. A run marks its
+batch committed only after its last step; registries count only committed
+batches, so a stopped run's partial output never hides ids from other batches. ``steps`` runs
 a prefix or subset, for operators re-running part of a night.
 """
 
@@ -88,7 +90,16 @@ class NightlyRun:
         self.counts[table] = n if n is not None else self.wh.read(table).count()
 
     def _registry_before(self, history: str, key: str, initial: str) -> DataFrame:
-        others = self.wh.read(history).where(F.col("batch_id") != F.lit(self.batch_id))
+        """Initial ids plus the ids of other batches whose runs finished.
+
+        Output a stopped run left behind is neither this batch's nor committed,
+        so it never hides an id from another batch.
+        """
+        others = (
+            self.wh.read(history)
+            .where(F.col("batch_id") != F.lit(self.batch_id))
+            .join(self.wh.committed(), "batch_id", "left_semi")
+        )
         return self.wh.read(initial).select(key).unionByName(others.select(key))
 
     # -- steps ----------------------------------------------------------------
@@ -155,6 +166,7 @@ class NightlyRun:
         wanted = [s for s in STEPS if s in steps]
         first = [s for s in wanted if s not in ("grades", "profiles")]
         later = [s for s in wanted if s in ("grades", "profiles")]
+        self.wh.uncommit(self.batch_id)
         try:
             if parallel > 1 and len(first) > 1:
                 with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -165,6 +177,8 @@ class NightlyRun:
                     getattr(self, s)()
             for s in later:
                 getattr(self, s)()
+            if len(wanted) == len(STEPS):
+                self.wh.commit(self.batch_id, self.as_of)
         finally:
             self.raw.unpersist()
         return dict(self.counts)

@@ -77,7 +77,13 @@ TABLES: dict[str, tuple[str, bool, bool]] = {
 # Invalid landing rows, unchanged, with the reason they were set aside. Kept
 # next to the fifteen output tables, not counted among them.
 QUARANTINE = ARCHIVE + ", reason string"
-SIDE_TABLES = {"event_quarantine": (QUARANTINE, True, False)}
+# One row per batch whose last run finished: written as the run's last step,
+# so a stopped run leaves its batch uncommitted.
+COMMITS = "run_as_of date, committed_at timestamp"
+SIDE_TABLES = {
+    "event_quarantine": (QUARANTINE, True, False),
+    "batch_commits": (COMMITS, True, False),
+}
 
 # Copies of the state that existed before the first batch.
 INITIAL = {
@@ -189,6 +195,22 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def commit(self, batch_id: int, as_of) -> None:
+        """Mark the batch's output complete."""
+        row = self.spark.range(1).select(
+            F.lit(as_of).cast("date").alias("run_as_of"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        self.replace_batch("batch_commits", batch_id, row)
+
+    def uncommit(self, batch_id: int) -> None:
+        """Mark the batch's output incomplete while a run rewrites it."""
+        self.replace_batch("batch_commits", batch_id, self.spark.createDataFrame([], COMMITS))
+
+    def committed(self) -> DataFrame:
+        """Batch ids whose last run finished."""
+        return self.read("batch_commits").select("batch_id").distinct()
+
     def initialise(self, known_brands: DataFrame, known_consumers: DataFrame, backlog: DataFrame) -> None:
         """The state before the first batch: initial registries and ledger backlog."""
         known_brands.select("brand_id").write.mode("overwrite").parquet(self.path("known_brands"))
