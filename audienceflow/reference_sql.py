@@ -448,3 +448,24 @@ select c.*, h.gender, h.province, h.city, h.created_date, h.birth_date
 from current_p c left join consumer_h h using (user_id)
 """
 )
+
+# Streaming queries: their final result equals a batch answer over the feed.
+
+STREAMING_NEW_USERS = """
+select nullif(shoulv_userid, '') as user_id, min(batch_id) as first_batch_id, min(landed_at) as first_landed_at
+from landing_events
+where nullif(shoulv_userid, '') is not null
+  and nullif(shoulv_userid, '') not in (select user_id from known_consumers where user_id is not null)
+group by 1
+"""
+
+STREAMING_NEW_BRANDS = """
+select nullif(ent_id, '') as brand_id, min(landed_at) as first_landed_at,
+       count(distinct nullif(ent_name, ''))::bigint as names
+from landing_events
+where coalesce(regexp_full_match(businesstype, ' *[+-]?[0-9]+ *')
+               and try_cast(trim(businesstype) as integer) <> 0, false)
+  and nullif(ent_id, '') is not null
+  and nullif(ent_id, '') not in (select brand_id from known_brands)
+group by 1
+"""
