@@ -155,24 +155,25 @@ class Replay:
     def _paired_grades(self) -> DataFrame:
         """Each run's grades next to the previous successful run's, per K.
 
-        One shuffle instead of a full outer join: every run's rows are emitted
-        once as "new" for itself and once as "prev" for the next run, then
-        grouped by (target run, K), NULL parts of K equal to each other.
+        One shuffle instead of a full outer join: every graded row is exploded
+        into two roles -- "new" for its own run and "prev" for the next run --
+        and the rows are grouped by (target run, K), NULL parts of K equal.
         """
         h = self.score_history().join(self.schedule.select("run_id", "seq"), "run_id")
-        none = F.lit(None).cast("string")
-        new = h.select(
-            F.col("seq").alias("target"), *K,
-            *[F.col(g).alias(f"new_{g}") for g in GRADES],
-            *[none.alias(f"prev_{g}") for g in GRADES],
-        )
-        prev = h.select(
-            (F.col("seq") + 1).alias("target"), *K,
-            *[none.alias(f"new_{g}") for g in GRADES],
-            *[F.col(g).alias(f"prev_{g}") for g in GRADES],
-        )
-        paired = new.unionByName(prev).groupBy("target", *K).agg(
-            *[F.max(f"{side}_{g}").alias(f"{side}_{g}") for side in ("prev", "new") for g in GRADES]
+        grades = F.struct(*[F.col(g) for g in GRADES])
+        roles = F.explode(
+            F.array(
+                F.struct(F.col("seq").alias("target"), F.lit(True).alias("is_new"), grades.alias("g")),
+                F.struct((F.col("seq") + 1).alias("target"), F.lit(False).alias("is_new"), grades.alias("g")),
+            )
+        ).alias("r")
+        exploded = h.select(*K, roles).select("r.target", *K, "r.is_new", "r.g")
+        paired = exploded.groupBy("target", *K).agg(
+            *[
+                F.max(F.when(F.col("is_new") == is_new, F.col(f"g.{g}"))).alias(f"{side}_{g}")
+                for side, is_new in (("prev", False), ("new", True))
+                for g in GRADES
+            ]
         )
         targets = self.schedule.where(F.col("seq") > 1).select(
             F.col("seq").alias("target"), "run_id"
