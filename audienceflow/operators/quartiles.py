@@ -154,16 +154,3 @@ def approx_quartiles(
         F.col("qs")[1].cast("double").alias("median"),
         F.col("qs")[2].cast("double").alias("q3"),
     )
-
-
-# DuckDB reference for one global set of median-of-halves quartiles over a
-# relation ``vals(v)``, written with row_number instead of a histogram.
-MEDIAN_OF_HALVES_SQL = """
-with s as (select v, row_number() over (order by v) - 1 as pos, count(*) over () as n
-           from vals where v is not null),
-p as (select n, greatest(n // 2, 1) as h from s limit 1)
-select
-  (select (min(v) filter (where pos = (h - 1) // 2) + min(v) filter (where pos = h // 2)) / 2.0 from s, p) as q1,
-  (select (min(v) filter (where pos = (p.n - 1) // 2) + min(v) filter (where pos = p.n // 2)) / 2.0 from s, p) as median,
-  (select (min(v) filter (where pos = p.n - 1 - h // 2) + min(v) filter (where pos = p.n - 1 - (h - 1) // 2)) / 2.0 from s, p) as q3
-"""

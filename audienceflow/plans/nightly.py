@@ -154,7 +154,7 @@ class NightlyRun:
         self._replace_batch("insight_history", facts.insight_rows(self.valid))
         self._replace("insight_increment", self.wh.read_batch("insight_history", self.batch_id))
 
-    # -- driver -----------------------------------------------------------------
+    # -- running the steps --------------------------------------------------------
 
     def run(self, steps: Sequence[str] = STEPS, parallel: int = 4) -> dict[str, int]:
         """Run the given steps; returns rows written per table.

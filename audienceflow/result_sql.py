@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL (DuckDB dialect) stating what each job returns.
 
 These are independent formulations used by the tests: quartiles by
 row_number instead of a bucketed histogram, per-run ledgers by expanding raw
