@@ -469,3 +469,112 @@ where coalesce(regexp_full_match(businesstype, ' *[+-]?[0-9]+ *')
   and nullif(ent_id, '') not in (select brand_id from known_brands)
 group by 1
 """
+
+# Warehouse runs, stated as the rows each table receives -------------------------
+
+SINGLE_RUN_CTES = """
+brand_inc as (
+  select brand_id, brand_name from (
+    select max(brand_id) as brand_id, brand_name from valid where brand_id is not null group by brand_name) x
+  where brand_id not in (select brand_id from known_brands where brand_id is not null)),
+consumer_inc as (
+  select distinct user_id from typed
+  where user_id is not null and user_id not in (select user_id from known_consumers where user_id is not null)),
+profile_inc as (
+  select j.user_id, j.business_type
+  from (select f.*, s.monetary_grade from facts f join scores s using (user_id, business_type, action_type)) j
+  join (select f.user_id, max(f.event_date) as event_date
+        from facts f join scores s using (user_id, business_type, action_type) group by f.user_id) l
+    on j.user_id = l.user_id and j.event_date = l.event_date
+  group by j.user_id, j.business_type)
+"""
+
+BATCH_RUN = _with(BASE_CTES, CUTS_CTE, SCORES_CTE, SINGLE_RUN_CTES) + """
+select * from (values
+  ('event_archive', (select count(*) from valid)),
+  ('brand_increment', (select count(*) from brand_inc)),
+  ('brand_history', (select count(*) from brand_inc)),
+  ('brand_registry', (select count(*) from known_brands) + (select count(*) from brand_inc)),
+  ('consumer_increment', (select count(*) from consumer_inc)),
+  ('consumer_history', (select count(*) from consumer_inc)),
+  ('consumer_registry', (select count(*) from known_consumers) + (select count(*) from consumer_inc)),
+  ('action_increment', (select count(*) from facts)),
+  ('action_history', (select count(*) from facts)),
+  ('action_ledger', (select count(*) from valid)),
+  ('rfm_scores', (select count(*) from scores)),
+  ('profile_increment', (select count(*) from profile_inc)),
+  ('profile_history', (select count(*) from profile_inc)),
+  ('insight_increment', (select count(*) from insight)),
+  ('insight_history', (select count(*) from insight))
+) t(table_name, row_count)
+"""
+
+REPLAY_CTES = """
+brand_h as (
+  select batch_id, brand_id from (
+    select g.*, min(first_seq) over (partition by brand_id) as first_for_id
+    from (select v.batch_id, b.first_seq, max(v.brand_id) as brand_id, v.brand_name
+          from valid v join batch_runs b using (batch_id)
+          where v.brand_id is not null group by v.batch_id, b.first_seq, v.brand_name) g
+    where brand_id not in (select brand_id from known_brands)) x
+  where first_seq = first_for_id),
+consumer_h as (
+  select batch_id, user_id from (
+    select t.batch_id, b.first_seq, t.user_id,
+           min(b.first_seq) over (partition by t.user_id) as first_for_user
+    from typed t join batch_runs b using (batch_id)
+    where t.user_id is not null
+      and t.user_id not in (select user_id from known_consumers where user_id is not null)
+    group by t.batch_id, b.first_seq, t.user_id) x
+  where first_seq = first_for_user),
+facts_per_batch as (
+  select distinct batch_id, user_id, business_type, action_type,
+         case when user_source = 'online' then '1' else '2' end as channel_code,
+         coalesce(brand_id, '0') as brand_id, amount, event_date
+  from valid where batch_id in (select batch_id from batch_runs)),
+insight_per_batch as (
+  select distinct batch_id, user_id, event_date,
+         case when source = 'APP' then '1' when source = 'H5' then '2' else '3' end as platform_code,
+         gender, case when user_source = 'online' then '1' else '2' end as channel_code, province
+  from valid where batch_id in (select batch_id from batch_runs)),
+last_batch as (select batch_id from runs_ok order by seq desc limit 1)
+"""
+
+BATCH_BACKFILL = _with(BASE_CTES, RUNS_CTES, REPLAY_CTES) + PROFILE_BY_RUN + """
+, per_batch as (select batch_id, count(*) as landing_rows, count(*) filter (where valid) as valid_rows
+                from typed group by batch_id),
+valid_by_seq as (select b.first_seq, p.valid_rows from per_batch p join batch_runs b using (batch_id))
+select r.run_id, r.batch_id,
+  coalesce(p.landing_rows, 0)::bigint as landing_rows,
+  coalesce(p.valid_rows, 0)::bigint as valid_rows,
+  (select count(*) from brand_h h where h.batch_id = r.batch_id)::bigint as new_brands,
+  (select count(*) from consumer_h h where h.batch_id = r.batch_id)::bigint as new_users,
+  (select count(*) from facts_per_batch f where f.batch_id = r.batch_id)::bigint as facts,
+  ((select count(*) from ledger_backlog)
+    + coalesce((select sum(valid_rows) from valid_by_seq v where v.first_seq <= r.seq), 0))::bigint as ledger_rows,
+  (select count(*) from scores_h s where s.run_id = r.run_id)::bigint as graded,
+  (select count(*) from profile_r p2 where p2.run_id = r.run_id)::bigint as profiles,
+  (select count(*) from insight_per_batch i where i.batch_id = r.batch_id)::bigint as insights
+from runs_ok r left join per_batch p using (batch_id)
+"""
+
+BATCH_RESTART = _with(BASE_CTES, RUNS_CTES, REPLAY_CTES) + PROFILE_BY_RUN + """
+select * from (values
+  ('event_archive', (select count(*) from valid where batch_id in (select batch_id from batch_runs))),
+  ('brand_increment', (select count(*) from brand_h where batch_id = (select batch_id from last_batch))),
+  ('brand_history', (select count(*) from brand_h)),
+  ('brand_registry', (select count(*) from known_brands) + (select count(*) from brand_h)),
+  ('consumer_increment', (select count(*) from consumer_h where batch_id = (select batch_id from last_batch))),
+  ('consumer_history', (select count(*) from consumer_h)),
+  ('consumer_registry', (select count(*) from known_consumers) + (select count(*) from consumer_h)),
+  ('action_increment', (select count(*) from facts_per_batch where batch_id = (select batch_id from last_batch))),
+  ('action_history', (select count(*) from facts_per_batch)),
+  ('action_ledger', (select count(*) from ledger_backlog)
+                    + (select count(*) from valid where batch_id in (select batch_id from batch_runs))),
+  ('rfm_scores', (select count(*) from scores_h s join batch_runs b on s.run_id = b.last_run_id)),
+  ('profile_increment', (select count(*) from profile_h where batch_id = (select batch_id from last_batch))),
+  ('profile_history', (select count(*) from profile_h)),
+  ('insight_increment', (select count(*) from insight_per_batch where batch_id = (select batch_id from last_batch))),
+  ('insight_history', (select count(*) from insight_per_batch))
+) t(table_name, row_count)
+"""
