@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from audienceflow.operators import dimensions, facts, profiles, quality, reporting, scoring
 from audienceflow.operators.relational import not_in
 from audienceflow.plans.replay import Replay
-from audienceflow.plans.warehouse import Warehouse, scratch_root
+from audienceflow.plans.warehouse import Warehouse, materialize, scratch_root
 from audienceflow.sources import tables
 from audienceflow.sources.landing import typed_feed
 
@@ -44,7 +44,15 @@ def _as_of(spark: SparkSession, folder: str):
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.activity_summary(_ledger(spark, folder), _as_of(spark, folder))
+    """The activity summary, materialized once: quartiles read it several times."""
+    return materialize(scoring.activity_summary(_ledger(spark, folder), _as_of(spark, folder)))
+
+
+def _graded(spark: SparkSession, folder: str, approximate: bool = False) -> DataFrame:
+    ledger = _ledger(spark, folder)
+    return scoring.rfm_scores(
+        ledger, _as_of(spark, folder), approximate=approximate, summary=_summary(spark, folder)
+    )
 
 
 def _replay(spark: SparkSession, folder: str) -> Replay:
@@ -132,7 +140,7 @@ def action_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _summary(spark, folder)
+    return scoring.activity_summary(_ledger(spark, folder), _as_of(spark, folder))
 
 
 def frequency_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +157,7 @@ def recency_anchor(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: how recent, frequent and valuable is each customer's activity?"""
-    return scoring.rfm_scores(_ledger(spark, folder), _as_of(spark, folder))
+    return _graded(spark, folder)
 
 
 def approx_frequency_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,14 +173,12 @@ def approx_monetary_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.rfm_scores(_ledger(spark, folder), _as_of(spark, folder), approximate=True)
+    return _graded(spark, folder, approximate=True)
 
 
 def profile_increment(spark: SparkSession, folder: str) -> DataFrame:
-    valid = _valid(spark, folder)
-    ledger = facts.ledger_with_backlog(tables.ledger_backlog(spark, folder), valid)
-    grades = scoring.rfm_scores(ledger, _as_of(spark, folder))
-    return profiles.latest_graded_activity(facts.action_facts(valid), grades)
+    grades = _graded(spark, folder)
+    return profiles.latest_graded_activity(facts.action_facts(_valid(spark, folder)), grades)
 
 
 def insight_increment(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +226,7 @@ def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     ledger = _ledger(spark, folder)
-    summary = scoring.activity_summary(ledger, _as_of(spark, folder))
+    summary = _summary(spark, folder)
     graded = scoring.grade(summary, scoring.thresholds(summary, ledger), keep=("total_amount",))
     return reporting.grade_distribution(graded)
 

@@ -65,7 +65,7 @@ def median_of_halves(
     values: DataFrame,
     value: str,
     by: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int = 32,
 ) -> DataFrame:
     """Exact (q1, median, q3) of ``value`` per group of ``by``.
 
@@ -80,12 +80,11 @@ def median_of_halves(
     fractions = [i / buckets for i in range(1, buckets)]
     sketch = F.percentile_approx("v", fractions, 1000).alias("splits")
     splits = v.groupBy(*by).agg(sketch) if by else v.agg(sketch)
+    # Distinct values with their multiplicity (map-side combined), each placed
+    # in its bucket: the number of splitters below it.
+    distinct = v.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
     bucket = F.size(F.filter("splits", lambda s: s < F.col("v")))
-    hist = (
-        _join(v, splits, by)
-        .groupBy(*by, bucket.alias("bucket"), "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    hist = _join(distinct, splits, by).select(*by, bucket.alias("bucket"), "v", "c")
 
     # Each bucket's first position and the group size; the positions wanted
     # from a bucket are those inside its range (six per group in total).

@@ -173,8 +173,14 @@ def rfm_scores(
     as_of: dt.date,
     horizon_days: int = HORIZON_DAYS,
     approximate: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Grades of every group in the horizon, whether or not the batch touched it."""
-    summary = activity_summary(ledger, as_of, horizon_days)
+    """Grades of every group in the horizon, whether or not the batch touched it.
+
+    ``summary``, when given, is the run's activity summary already computed
+    (for instance materialized once and shared with other outputs).
+    """
+    if summary is None:
+        summary = activity_summary(ledger, as_of, horizon_days)
     cuts = thresholds(summary, ledger, approximate=approximate)
     return grade(summary, cuts)

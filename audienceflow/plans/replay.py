@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from audienceflow.operators import dimensions, facts, profiles, scoring
 from audienceflow.operators.facts import LEDGER_COLUMNS
 from audienceflow.operators.scoring import GRADES, HORIZON_DAYS, K
+from audienceflow.plans.warehouse import materialize
 
 
 def run_schedule(runs: DataFrame) -> DataFrame:
@@ -81,6 +82,8 @@ class Replay:
         self.batches = self.schedule.select(
             "batch_id", "first_seq", "last_seq", "last_run_id"
         ).distinct()
+        self._summary: DataFrame | None = None
+        self._scores: DataFrame | None = None
 
     # -- inputs per batch ---------------------------------------------------
 
@@ -109,7 +112,15 @@ class Replay:
         )
 
     def summary_history(self) -> DataFrame:
-        """Activity summary per (run_id, K) over that run's ledger and horizon."""
+        """Activity summary per (run_id, K) over that run's ledger and horizon.
+
+        Materialized once per replay: cut points, grades and reports all read it.
+        """
+        if self._summary is None:
+            self._summary = materialize(self._summary_plan())
+        return self._summary
+
+    def _summary_plan(self) -> DataFrame:
         pre = (
             self._ledger_by_seq()
             .where(F.col("event_date").isNotNull())
@@ -138,10 +149,12 @@ class Replay:
         return scoring.thresholds(summary, by=["run_id"], anchor=self.anchor_history())
 
     def score_history(self) -> DataFrame:
-        """Grades per (run_id, K) as each successful run computed them."""
-        summary = self.summary_history()
-        cuts = self.thresholds_history(summary)
-        return scoring.grade(summary, cuts, by=["run_id"])
+        """Grades per (run_id, K) as each successful run computed them (materialized once)."""
+        if self._scores is None:
+            summary = self.summary_history()
+            cuts = self.thresholds_history(summary)
+            self._scores = materialize(scoring.grade(summary, cuts, by=["run_id"]))
+        return self._scores
 
     def thresholds_report(self) -> DataFrame:
         cuts = self.thresholds_history()

@@ -22,6 +22,7 @@ so empty or missing tables read as empty frames.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,16 +95,38 @@ OUTPUT_TABLES = tuple(TABLES)
 TABLES.update(SIDE_TABLES)
 
 
-def scratch_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder the session names, also set on the context.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); a session without one is a configuration error.
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory) is used
+    as given. Only a local-mode session without one gets a fresh temporary
+    folder; a cluster session without one is a configuration error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/audienceflow/{purpose}-{uuid.uuid4().hex}"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="audienceflow-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def scratch_root(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/audienceflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several branches of a plan: Spark does
+    not share differently pruned copies of an aggregate, so without this the
+    branches would each recompute it from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _schema(spark: SparkSession, ddl: str) -> StructType:
