@@ -278,6 +278,11 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder).segment_migration()
 
 
+def segment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every grade combination (groups and customers) run by run."""
+    return _replay(spark, folder).segment_trend()
+
+
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder).profile_history()
 

@@ -222,6 +222,14 @@ class Replay:
             .agg(F.count(F.lit(1)).alias("groups"))
         )
 
+    def segment_trend(self) -> DataFrame:
+        """Groups and customers per grade combination at every successful run."""
+        scores = self.score_history().join(self.schedule.select("run_id", "as_of"), "run_id")
+        segment = F.concat_ws("-", *[F.col(g) for g in GRADES])
+        return scores.groupBy("run_id", "as_of", segment.alias("segment")).agg(
+            F.count(F.lit(1)).alias("groups"), F.countDistinct("user_id").alias("users")
+        )
+
     # -- dimensions ---------------------------------------------------------
 
     def brand_history(self) -> DataFrame:

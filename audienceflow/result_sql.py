@@ -578,3 +578,10 @@ select * from (values
   ('insight_history', (select count(*) from insight_per_batch))
 ) t(table_name, row_count)
 """
+
+SEGMENT_TREND = _with(BASE_CTES, RUNS_CTES) + """
+select s.run_id, r.as_of, s.monetary_grade || '-' || s.recency_grade || '-' || s.frequency_grade as segment,
+       count(*)::bigint as groups, count(distinct s.user_id)::bigint as users
+from scores_h s join runs_ok r using (run_id)
+group by all
+"""
