@@ -35,11 +35,6 @@ TOLERANCE = 0.01
 GRADES = ("monetary_grade", "recency_grade", "frequency_grade")
 
 
-def ledger_rows(valid: DataFrame) -> DataFrame:
-    """The ledger view of valid feed rows: one row per event, repeats kept."""
-    return valid.select(*K, "amount", "event_date")
-
-
 def horizon_filter(as_of: dt.date | Column, horizon_days: int = HORIZON_DAYS) -> Column:
     """Rows later than as_of minus the horizon; no upper bound, NULL days drop."""
     start = F.date_sub(as_of if isinstance(as_of, Column) else F.lit(as_of), horizon_days)

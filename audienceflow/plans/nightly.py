@@ -25,6 +25,7 @@ a prefix or subset, for operators re-running part of a night.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,10 +35,14 @@ from pyspark.sql import functions as F
 
 from audienceflow.functions.feed_columns import blank_to_null, is_valid_business, iso_day
 from audienceflow.operators import dimensions, facts, profiles, quality, scoring
-from audienceflow.plans.warehouse import OUTPUT_TABLES, Warehouse
+from audienceflow.plans.warehouse import OUTPUT_TABLES, TABLES, Warehouse
 from audienceflow.sources.landing import FEED_COLUMNS, typed_feed
 
+log = logging.getLogger(__name__)
+
 STEPS = ("event_archive", "brands", "consumers", "facts", "ledger", "grades", "profiles", "insights")
+# Output tables stored per batch, where an earlier run of a batch can be found.
+BATCH_TABLES = tuple(t for t in OUTPUT_TABLES if TABLES[t][1])
 
 
 class NightlyRun:
@@ -58,6 +63,7 @@ class NightlyRun:
         self.horizon_days = horizon_days
         self.landing = landing
         self.counts: dict[str, int] = {}
+        self.prior_output: dict = {"tables": [], "committed": False}
         # The batch is read once and reused by every step; spilled to disk when large.
         raw = landing.select(*FEED_COLUMNS).withColumn("batch_id", F.lit(self.batch_id).cast("bigint"))
         self.raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
@@ -154,6 +160,12 @@ class NightlyRun:
         self._replace_batch("insight_history", facts.insight_rows(self.valid))
         self._replace("insight_increment", self.wh.read_batch("insight_history", self.batch_id))
 
+    def detect_prior_output(self) -> dict:
+        """What an earlier run of this batch left behind: tables and whether it finished."""
+        tables = [t for t in BATCH_TABLES if self.wh.has_batch(t, self.batch_id)]
+        committed = self.wh.committed().where(F.col("batch_id") == F.lit(self.batch_id)).count() > 0
+        return {"tables": tables, "committed": committed}
+
     # -- running the steps --------------------------------------------------------
 
     def run(self, steps: Sequence[str] = STEPS, parallel: int = 4) -> dict[str, int]:
@@ -166,6 +178,14 @@ class NightlyRun:
         wanted = [s for s in STEPS if s in steps]
         first = [s for s in wanted if s not in ("grades", "profiles")]
         later = [s for s in wanted if s in ("grades", "profiles")]
+        self.prior_output = self.detect_prior_output()
+        if self.prior_output["tables"]:
+            log.info(
+                "batch %s: replacing earlier %s output in %s",
+                self.batch_id,
+                "complete" if self.prior_output["committed"] else "partial",
+                ", ".join(self.prior_output["tables"]),
+            )
         self.wh.uncommit(self.batch_id)
         try:
             if parallel > 1 and len(first) > 1:

@@ -196,3 +196,18 @@ def test_csv_columns_bind_by_header_name(spark):
 
     got = sorted((tuple(r[c] or None for c in GOLDEN_HEADER) for r in df.collect()), key=key)
     assert got == sorted(GOLDEN, key=key)
+
+
+def test_a_rerun_detects_what_the_stopped_run_left(spark):
+    from audienceflow.plans.nightly import NightlyRun
+
+    wh = fresh_warehouse(spark)
+    batch = landing(spark, GOLDEN_HEADER, GOLDEN)
+    NightlyRun(wh, batch, 1, AS_OF).run(steps=STEPS[:2])
+    rerun = NightlyRun(wh, batch, 1, AS_OF)
+    rerun.run()
+    assert rerun.prior_output["committed"] is False
+    assert set(rerun.prior_output["tables"]) == {"event_archive", "brand_history"}
+    again = NightlyRun(wh, batch, 1, AS_OF)
+    again.run()
+    assert again.prior_output["committed"] is True
