@@ -12,8 +12,8 @@ so q1 and q3 are the medians of the lower and upper halves, leaving out the
 middle value when n is odd. One value gives itself three times; no values give
 NULLs. On 1..5 this gives (1.5, 3, 4.5), which Spark's ``percentile`` does not.
 
-Distributed plan (no global sort, no collect, no single task holding all
-values):
+Distributed plan for groups with many distinct values (no global sort, no
+collect, no single task holding all values):
 
 1. approximate splitters per group (a mergeable quantile sketch) cut the
    values into buckets whose value ranges are ordered;
@@ -61,20 +61,65 @@ def _join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inne
     return left.crossJoin(F.broadcast(right))
 
 
+def _pick(picked: DataFrame, by: list[str]) -> DataFrame:
+    def at(name: str) -> Column:
+        return F.max(F.when(F.col("which") == name, F.col("v").cast("double")))
+
+    aggs = [
+        ((at("q1_lo") + at("q1_hi")) / 2).alias("q1"),
+        ((at("med_lo") + at("med_hi")) / 2).alias("median"),
+        ((at("q3_lo") + at("q3_hi")) / 2).alias("q3"),
+    ]
+    if by:
+        return picked.groupBy(*by).agg(*aggs)
+    return picked.agg(*aggs)
+
+
+def _from_one_window(v: DataFrame, by: list[str]) -> DataFrame:
+    """Running count over each group's distinct values in one window."""
+    hist = v.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(*by).orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cum = hist.select(
+        *by, "v", "c",
+        F.sum("c").over(running).alias("cum"),
+        F.sum("c").over(Window.partitionBy(*by)).alias("n"),
+    )
+    picked = (
+        cum.select(*by, "v", "c", "cum", F.explode(_positions(F.col("n"))).alias("p"))
+        .select(*by, "v", "c", "cum", "p.which", "p.pos")
+        .where((F.col("cum") - F.col("c") <= F.col("pos")) & (F.col("pos") < F.col("cum")))
+    )
+    return _pick(picked, by)
+
+
 def median_of_halves(
     values: DataFrame,
     value: str,
     by: Sequence[str] = (),
     buckets: int = 32,
+    max_distinct_per_task: int | None = 1_000_000,
 ) -> DataFrame:
     """Exact (q1, median, q3) of ``value`` per group of ``by``.
 
     NULL values are skipped. Without ``by`` the result is always one row
     (NULLs when there are no values); with ``by`` there is one row per group
     that has at least one value.
+
+    When the largest group has at most ``max_distinct_per_task`` distinct
+    values (checked with one counting job), each group's histogram is small
+    enough for one task and a single running-count window answers; otherwise
+    the bucketed plan below spreads every group over many tasks. ``None``
+    always takes the bucketed plan.
     """
     by = list(by)
     v = values.select(*by, F.col(value).alias("v")).where(F.col("v").isNotNull())
+    if max_distinct_per_task is not None:
+        per_group = v.select(*by, "v").distinct().groupBy(*by).count()
+        largest = per_group.agg(F.max("count")).first()[0] or 0
+        if largest <= max_distinct_per_task:
+            return _from_one_window(v, by)
 
     # Rank-balanced splitters from a mergeable sketch: buckets of similar size.
     fractions = [i / buckets for i in range(1, buckets)]
@@ -117,18 +162,7 @@ def median_of_halves(
     picked = candidates.withColumn("cum", cum).where(
         (F.col("cum") - F.col("c") <= F.col("pos")) & (F.col("pos") < F.col("cum"))
     )
-
-    def at(name: str) -> Column:
-        return F.max(F.when(F.col("which") == name, F.col("v").cast("double")))
-
-    aggs = [
-        ((at("q1_lo") + at("q1_hi")) / 2).alias("q1"),
-        ((at("med_lo") + at("med_hi")) / 2).alias("median"),
-        ((at("q3_lo") + at("q3_hi")) / 2).alias("q3"),
-    ]
-    if by:
-        return picked.groupBy(*by).agg(*aggs)
-    return picked.agg(*aggs)
+    return _pick(picked, by)
 
 
 def approx_quartiles(

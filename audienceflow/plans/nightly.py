@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from audienceflow.functions.feed_columns import blank_to_null, is_valid_business, iso_day
 from audienceflow.operators import dimensions, facts, profiles, quality, scoring
-from audienceflow.plans.warehouse import OUTPUT_TABLES, TABLES, Warehouse
+from audienceflow.plans.warehouse import OUTPUT_TABLES, TABLES, Warehouse, materialize
 from audienceflow.sources.landing import FEED_COLUMNS, typed_feed
 
 log = logging.getLogger(__name__)
@@ -148,7 +148,10 @@ class NightlyRun:
 
     def grades(self) -> None:
         ledger = self.wh.read("action_ledger")
-        self._replace_batch("rfm_scores", scoring.rfm_scores(ledger, self.as_of, self.horizon_days))
+        # The summary feeds both quartile sets and the grading: read the ledger once.
+        summary = materialize(scoring.activity_summary(ledger, self.as_of, self.horizon_days))
+        grades = scoring.rfm_scores(ledger, self.as_of, self.horizon_days, summary=summary)
+        self._replace_batch("rfm_scores", grades)
 
     def profiles(self) -> None:
         batch_facts = self.wh.read_batch("action_history", self.batch_id)

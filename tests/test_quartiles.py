@@ -42,17 +42,18 @@ VECTORS = [
 ]
 
 
-def _quartiles(spark, values, partitions, buckets=64):
+def _quartiles(spark, values, partitions, buckets=64, one_task=None):
     df = spark.createDataFrame([(v,) for v in values], "v long").repartition(partitions)
-    row = median_of_halves(df, "v", buckets=buckets).collect()
+    row = median_of_halves(df, "v", buckets=buckets, max_distinct_per_task=one_task).collect()
     assert len(row) == 1
     return tuple(row[0])
 
 
 @pytest.mark.parametrize("values,expected", VECTORS)
 @pytest.mark.parametrize("partitions", [1, 3])
-def test_fixed_vectors(spark, values, expected, partitions):
-    assert _quartiles(spark, values, partitions) == expected
+@pytest.mark.parametrize("one_task", [None, 1000])
+def test_fixed_vectors(spark, values, expected, partitions, one_task):
+    assert _quartiles(spark, values, partitions, one_task=one_task) == expected
 
 
 def test_truncated_totals_follow_the_rule(spark):
@@ -65,15 +66,18 @@ def test_truncated_totals_follow_the_rule(spark):
     values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60),
     partitions=st.integers(min_value=1, max_value=5),
     buckets=st.sampled_from([2, 4, 64]),
+    one_task=st.sampled_from([None, 1000]),
 )
-def test_any_sample_any_partitioning(spark, values, partitions, buckets):
-    assert _quartiles(spark, values, partitions, buckets) == brute_force(values)
+def test_any_sample_any_partitioning(spark, values, partitions, buckets, one_task):
+    assert _quartiles(spark, values, partitions, buckets, one_task) == brute_force(values)
 
 
-def test_grouped_quartiles_match_each_group(spark):
+@pytest.mark.parametrize("one_task", [None, 1000])
+def test_grouped_quartiles_match_each_group(spark, one_task):
     rows = [(g, v) for g in range(3) for v in range(g * 7 + 1)]
     df = spark.createDataFrame(rows, "g int, v long")
-    got = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in median_of_halves(df, "v", ["g"]).collect()}
+    q = median_of_halves(df, "v", ["g"], max_distinct_per_task=one_task)
+    got = {r["g"]: (r["q1"], r["median"], r["q3"]) for r in q.collect()}
     for g in range(3):
         assert got[g] == brute_force(list(range(g * 7 + 1)))
 
