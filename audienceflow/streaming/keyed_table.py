@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from audienceflow.plans.warehouse import materialize
+
 BUCKET = "_bucket"
 
 
@@ -76,7 +78,7 @@ class KeyedTable:
         else:
             merged = merge(existing, changes).withColumn(BUCKET, self.bucket_of())
         # Materialise before overwriting the buckets it was read from.
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
         (
             merged.select(*self.schema.fieldNames(), BUCKET)
             .write.mode("overwrite")
