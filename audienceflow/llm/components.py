@@ -1,0 +1,36 @@
+"""Connected components of a graph kept as a DataFrame of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from audienceflow.plans.warehouse import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The least id reachable from every linked id: columns id, root.
+
+    ``links`` has two integer columns. In each step every id hands its
+    greater neighbours on to its least one, then its lesser ones, until the
+    links are stars around the least ids. Steps grow with the logarithm of the
+    longest path; each ends in a checkpoint, so a lost executor costs one step.
+    """
+    a, b = links.columns
+    edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("root")).distinct()
+    edges = materialize(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("root").alias("id"), F.col("id").alias("root")))
+        large = _to_least(both).where("other > id").select(F.col("other").alias("id"), "root")
+        large = large.where("id != root").distinct()
+        small = _to_least(large).select(F.col("other").alias("id"), "root").where("id != root")
+        small = materialize(small.unionByName(large.groupBy("id").agg(F.min("root").alias("root"))).distinct())
+        if small.exceptAll(edges).isEmpty() and edges.exceptAll(small).isEmpty():
+            return small
+        edges = small
+
+
+def _to_least(edges: DataFrame) -> DataFrame:
+    """Each link (id, other) with the least of the id and all its neighbours as root."""
+    least = edges.groupBy("id").agg(F.min("root").alias("least")).select("id", F.least("id", "least").alias("root"))
+    return edges.withColumnRenamed("root", "other").join(least, "id")
