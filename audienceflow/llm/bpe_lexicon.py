@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from audienceflow.llm.texts import gather, pieces, slices, span_hashes
-from audienceflow.plans.warehouse import scratch_root
+from audienceflow.llm.texts import gather, most_frequent, pieces, slices, span_hashes
+from audienceflow.plans.warehouse import materialize, scratch_root
 
 WHITE, LETTER, NUMBER, OTHER = range(4)
 #: Endings that are split off after an apostrophe.
@@ -314,7 +314,7 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", most: int = 60_000, longest: int = 24) -> list[bytes]:
-    """The most frequent words of all texts, ties by the word; ``most`` bounds what the driver gets.
+    """The most frequent words of all texts; ``most`` bounds what the driver gets.
 
     Words of more than ``longest`` bytes are left out: they are rare and
     would make the lexicon large.
@@ -337,8 +337,8 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = 60_000, long
         yield _counted(counts)
 
     words = docs.select(text).mapInArrow(count, "word binary, n long")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [bytes(row.word) for row in top.select("word").collect()]
+    counts = materialize(words.groupBy("word").agg(F.sum("n").alias("n")))
+    return [bytes(row.word) for row in most_frequent(counts, most).select("word").collect()]
 
 
 def _counted(counts: Counter) -> pa.RecordBatch:

@@ -93,8 +93,8 @@ def _log_frequencies(counts: list[Counter], most: int, least: int) -> Table:
         total.update(own)
     kept = sorted((x for x in total.items() if x[1] >= least), key=lambda x: (-x[1], x[0]))[:most]
     sums = np.array([sum(own.values()) for own in counts], float) + 1
-    logs = np.log((np.array([[own[entry] for own in counts] for entry, _ in kept]).reshape(-1, len(counts)) + 0.1) / sums)
-    logs -= logs.mean(1, keepdims=True) if len(counts) else 0
+    logs = np.log((np.array([[own[entry] for own in counts] for entry, _ in kept]).reshape(len(kept), len(counts)) + 0.1) / sums)
+    logs -= logs.mean(1, keepdims=True) if logs.size else 0
     return {entry: row for row, (entry, _) in enumerate(kept)}, logs.astype(np.float32)
 
 

@@ -71,8 +71,8 @@ def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         return np.zeros(0, np.int64)
     apart = (1 - threshold) / (1 + threshold)
     keys = []
-    # A set also joins the next size group if a set there can be similar enough.
-    for group in {int(np.log(size) / step + 1e-9), int(np.log(float(size / threshold)) / step + 1e-9)}:
+    # A set also joins the size groups above its own where a set can be similar enough.
+    for group in range(int(np.log(size) / step + 1e-9), int(np.log(float(size / threshold)) / step + 1e-9) + 1):
         most = int(GROWTH ** (group + 1)) + 1
         differ = int(2 * most * apart)
         if not differ:

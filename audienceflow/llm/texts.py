@@ -52,7 +52,22 @@ def sample_per_label(
     )
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows with the greatest n, at most ``most`` of them, never a part of equal counts.
+
+    A histogram of the counts in steps of about a tenth finds where to cut, so
+    no partition has to send its own best rows to the driver.
+    """
+    step = F.floor(F.log2("n") * 8)
+    left, cut = most, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        if row["count"] > left:
+            break
+        left, cut = left - row["count"], row["step"]
+    return counts.where(step >= cut) if cut is not None else counts.limit(0)
+
+
+def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive parts of a string column, each at most ``max_bytes`` or one text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from audienceflow.llm.texts import slices, word_hashes
+from audienceflow.llm.texts import most_frequent, slices, word_hashes
 from audienceflow.plans.warehouse import materialize
 
 END = np.uint64(1)
@@ -36,7 +36,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), 16 << 20):
+            for part in slices(batch.column(0), 8 << 20):
                 words, counts = np.unique(_tokens(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
@@ -51,7 +51,7 @@ def word_scores(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     """
     counts = materialize(word_counts(training, text))
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(common).toPandas().sort_values("word")
+    top = most_frequent(counts, common).toPandas().sort_values("word")
     words, times = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     below = np.log10(total + 0.5 * (kinds + 1))
 
