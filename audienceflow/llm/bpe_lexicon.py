@@ -268,7 +268,7 @@ class Encoder:
     ``memo_words`` bounds how many merged words are remembered between texts.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, memo_words: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, memo_words: int = 100_000):
         self.vocabulary, self.lexicon, self.memo_words = vocabulary, lexicon, memo_words
         self._forget()
 
@@ -331,7 +331,7 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = 60_000, long
                     short = np.diff(words.bounds)[places] <= longest
                     for word, n in zip(words[places[short]], times[short].tolist(), strict=True):
                         counts[word] += n
-                if len(counts) > 500_000:  # hand on what is there: memory stays bounded, nothing is lost
+                if len(counts) > 200_000:  # hand on what is there: memory stays bounded, nothing is lost
                     yield _counted(counts)
                     counts.clear()
         yield _counted(counts)
@@ -373,7 +373,6 @@ def encode(text: Column | str, vocabulary: Vocabulary, lexicon: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary, Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
         for texts in batches:
-            parts = []
             for part in slices(texts):
                 if len(part) == 1:
                     found = encoder.encode_long(part[0].as_py() or "")
@@ -381,8 +380,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, lexicon: str) -> Column:
                 else:
                     found, counts = encoder.encode(part.fill_null("").to_pylist())
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-                parts.append(pa.ListArray.from_arrays(offsets, pa.array(found, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(offsets, pa.array(found, pa.int32()))
 
     return ids(text)
 
@@ -395,10 +393,11 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         sizes = np.array([len(t) for t in vocabulary.tokens])
         starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
         for lists in batches:
-            texts: list[str] = []
-            for row in lists:
-                own = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int64)
-                texts.append(gather(data, starts[own], sizes[own]).tobytes().decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
+            for part in (lists.slice(i, 256) for i in range(0, len(lists), 256)):
+                texts: list[str] = []
+                for row in part:
+                    own = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int64)
+                    texts.append(gather(data, starts[own], sizes[own]).tobytes().decode("utf-8", "replace"))
+                yield pa.array(texts, pa.string())
 
     return text(ids)
