@@ -69,11 +69,11 @@ def amount_cents(c: Column | str) -> Column:
 
 
 def epoch_ms_to_day(c: Column | str) -> Column:
-    """Epoch milliseconds as text -> the UTC day of the whole seconds."""
+    """Epoch milliseconds as text -> the UTC day of the whole seconds; NULL beyond the range of days."""
     ms = whole_number(c, "bigint")
     # The remainder keeps the dividend's sign, so this truncates toward zero.
     seconds = (ms - ms % 1000) / 1000
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
 def channel_code(c: Column | str) -> Column:

@@ -120,8 +120,9 @@ def consumer_increment(spark: SparkSession, folder: str) -> DataFrame:
     ).select(*dimensions.CONSUMER_COLUMNS)
 
 
-def consumer_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.consumer_variants(_typed(spark, folder), tables.known_consumers(spark, folder))
+def consumer_variants(spark: SparkSession, folder: str, with_date: bool = False) -> DataFrame:
+    """with_date: tell combinations apart by event day as well."""
+    return dimensions.consumer_variants(_typed(spark, folder), tables.known_consumers(spark, folder), with_date)
 
 
 def unseen_users_null_aware(spark: SparkSession, folder: str) -> DataFrame:

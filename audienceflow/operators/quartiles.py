@@ -75,31 +75,11 @@ def _pick(picked: DataFrame, by: list[str]) -> DataFrame:
     return picked.agg(*aggs)
 
 
-def _from_one_window(v: DataFrame, by: list[str]) -> DataFrame:
-    """Running count over each group's distinct values in one window."""
-    hist = v.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy(*by).orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = hist.select(
-        *by, "v", "c",
-        F.sum("c").over(running).alias("cum"),
-        F.sum("c").over(Window.partitionBy(*by)).alias("n"),
-    )
-    picked = (
-        cum.select(*by, "v", "c", "cum", F.explode(_positions(F.col("n"))).alias("p"))
-        .select(*by, "v", "c", "cum", "p.which", "p.pos")
-        .where((F.col("cum") - F.col("c") <= F.col("pos")) & (F.col("pos") < F.col("cum")))
-    )
-    return _pick(picked, by)
-
-
 def median_of_halves(
     values: DataFrame,
     value: str,
     by: Sequence[str] = (),
     buckets: int = 32,
-    max_distinct_per_task: int | None = 1_000_000,
 ) -> DataFrame:
     """Exact (q1, median, q3) of ``value`` per group of ``by``.
 
@@ -107,20 +87,11 @@ def median_of_halves(
     (NULLs when there are no values); with ``by`` there is one row per group
     that has at least one value.
 
-    When the largest group has at most ``max_distinct_per_task`` distinct
-    values (checked with one counting job), each group's histogram is small
-    enough for one task and a single running-count window answers; otherwise
-    the bucketed plan below spreads every group over many tasks. ``None``
-    always takes the bucketed plan.
+    Every group's distinct values are cut into ordered buckets, and only the
+    buckets that hold the wanted positions get a running count.
     """
     by = list(by)
     v = values.select(*by, F.col(value).alias("v")).where(F.col("v").isNotNull())
-    if max_distinct_per_task is not None:
-        per_group = v.select(*by, "v").distinct().groupBy(*by).count()
-        largest = per_group.agg(F.max("count")).first()[0] or 0
-        if largest <= max_distinct_per_task:
-            return _from_one_window(v, by)
-
     # Rank-balanced splitters from a mergeable sketch: buckets of similar size.
     fractions = [i / buckets for i in range(1, buckets)]
     sketch = F.percentile_approx("v", fractions, 1000).alias("splits")

@@ -46,13 +46,18 @@ TYPED_COLUMNS = (
 
 
 def read_landing_csv(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
-    """Read delivered CSV files by header name; every feed column stays text.
+    """Read delivered CSV files by header name; every feed column stays text, empty ones are NULL.
+
+    Quoted values may hold commas, line breaks and doubled quotes.
 
     The batch id, when given, is attached as the load column ``batch_id``; the
     file each line came from becomes ``landing_file``.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    cols = [F.col(f"`{c}`").cast("string").alias(c) for c in FEED_COLUMNS]
+    raw = spark.read.options(
+        header=True, inferSchema=False, multiLine=True, escape='"', recursiveFileLookup=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    ).csv(path)
+    cols = [F.nullif(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in FEED_COLUMNS]
     df = raw.select(*cols, F.input_file_name().alias("landing_file"))
     if batch_id is not None:
         df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

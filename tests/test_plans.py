@@ -48,7 +48,7 @@ def test_bucketed_quartiles_never_sort_all_values_in_one_partition(spark, sf0001
     from audienceflow.operators.scoring import frequency_values
 
     values = frequency_values(jobs.activity_summary(spark, sf0001))
-    text = plan_text(median_of_halves(values, "v", max_distinct_per_task=None))
+    text = plan_text(median_of_halves(values, "v"))
     # The running count over values is partitioned by bucket; the only
     # unpartitioned window runs over per-bucket totals (one row per bucket).
     windows = [line for line in text.splitlines() if "windowspecdefinition(" in line]
