@@ -77,8 +77,9 @@ def feed_typed(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_events(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the rows the job ignores, then count them per batch and raw value."""
     wh = Warehouse(spark, scratch_root(spark, "quarantine"))
-    wh.replace_all_batches("event_quarantine", quality.quarantine_rows(tables.landing(spark, folder)))
-    return quality.invalid_events(wh.read("event_quarantine"))
+    run = wh.new_run()
+    wh.write_batches("event_quarantine", run, quality.quarantine_rows(tables.landing(spark, folder)))
+    return quality.invalid_events(wh.read_run("event_quarantine", run))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

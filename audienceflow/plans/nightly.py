@@ -15,11 +15,11 @@ Steps, in order (each writes one or more tables):
 7. ``profiles``        this batch's facts joined to this run's grades;
 8. ``insights``        distinct audience-insight rows.
 
-Every step replaces the batch's own folder, so a rerun after a stop at any
-step -- or a second full run -- converges to the same tables. A run marks its
-batch committed only after its last step; registries count only committed
-batches, so a stopped run's partial output never hides ids from other batches. ``steps`` runs
-a prefix or subset, for operators re-running part of a night.
+Every run writes folders of its own and publishes them after its last step;
+registries, grades and readers see the newest published run of each batch. So a
+rerun after a stop at any step, or a second full run, ends with the same tables,
+and a stopped run never counts, whatever ran in between. ``steps`` runs some of
+the steps only, which publishes nothing.
 """
 
 from __future__ import annotations
@@ -64,6 +64,10 @@ class NightlyRun:
         self.landing = landing
         self.counts: dict[str, int] = {}
         self.prior_output: dict = {"tables": [], "committed": False}
+        published = warehouse.published()
+        self.finished_before = self.batch_id in published
+        self.others = {batch: run for batch, run in published.items() if batch != self.batch_id}
+        self.own = {self.batch_id: warehouse.new_run()}
         # The batch is read once and reused by every step; spilled to disk when large.
         raw = landing.select(*FEED_COLUMNS).withColumn("batch_id", F.lit(self.batch_id).cast("bigint"))
         self.raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,11 +87,18 @@ class NightlyRun:
         except Exception:
             return None
 
-    def _replace_batch(self, table: str, df: DataFrame) -> None:
+    def _write(self, table: str, df: DataFrame) -> None:
+        self.wh.write_batch(table, self.batch_id, self.own[self.batch_id], df)
+
+    def _written(self, table: str) -> DataFrame:
+        """What this run wrote."""
+        return self.wh.read(table, self.own)
+
+    def _write_batch(self, table: str, df: DataFrame) -> None:
         obs = Observation(f"{table}-{self.batch_id}")
-        self.wh.replace_batch(table, self.batch_id, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        self._write(table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
         n = self._observed(obs)
-        self.counts[table] = n if n is not None else self.wh.read_batch(table, self.batch_id).count()
+        self.counts[table] = n if n is not None else self._written(table).count()
 
     def _replace(self, table: str, df: DataFrame) -> None:
         obs = Observation(f"{table}-{self.batch_id}")
@@ -96,17 +107,8 @@ class NightlyRun:
         self.counts[table] = n if n is not None else self.wh.read(table).count()
 
     def _registry_before(self, history: str, key: str, initial: str) -> DataFrame:
-        """Initial ids plus the ids of other batches whose runs finished.
-
-        Output a stopped run left behind is neither this batch's nor committed,
-        so it never hides an id from another batch.
-        """
-        others = (
-            self.wh.read(history)
-            .where(F.col("batch_id") != F.lit(self.batch_id))
-            .join(self.wh.committed(), "batch_id", "left_semi")
-        )
-        return self.wh.read(initial).select(key).unionByName(others.select(key))
+        """Initial ids plus the ids of the other batches, as published."""
+        return self.wh.read(initial).select(key).unionByName(self.wh.read(history, self.others).select(key))
 
     # -- steps ----------------------------------------------------------------
 
@@ -114,60 +116,70 @@ class NightlyRun:
         """Valid rows to the archive; the others, unchanged, to the quarantine."""
         keep = is_valid_business(blank_to_null(F.col("businesstype")))
         day = iso_day(blank_to_null(F.col("analysis_date"))).alias("event_date")
-        self._replace_batch("event_archive", self.raw.where(keep).select(*FEED_COLUMNS, day))
-        self.wh.replace_batch("event_quarantine", self.batch_id, quality.quarantine_rows(self.raw))
+        self._write_batch("event_archive", self.raw.where(keep).select(*FEED_COLUMNS, day))
+        self._write("event_quarantine", quality.quarantine_rows(self.raw))
 
     def brands(self) -> None:
         registry = self._registry_before("brand_history", "brand_id", "known_brands")
-        self._replace_batch("brand_history", dimensions.new_brands(self.valid, registry))
-        written = self.wh.read_batch("brand_history", self.batch_id)
+        self._write_batch("brand_history", dimensions.new_brands(self.valid, registry))
+        written = self._written("brand_history")
         self._replace("brand_increment", written)
         self._replace(
             "brand_registry",
-            dimensions.registry(self.wh.read("known_brands"), self.wh.read("brand_history"), "brand_id"),
+            dimensions.registry(self.wh.read("known_brands"), self.wh.read("brand_history", self.others | self.own), "brand_id"),
         )
 
     def consumers(self) -> None:
         registry = self._registry_before("consumer_history", "user_id", "known_consumers")
-        self._replace_batch("consumer_history", dimensions.new_consumers(self.typed, registry))
-        written = self.wh.read_batch("consumer_history", self.batch_id)
+        self._write_batch("consumer_history", dimensions.new_consumers(self.typed, registry))
+        written = self._written("consumer_history")
         self._replace("consumer_increment", written)
         self._replace(
             "consumer_registry",
             dimensions.registry(
-                self.wh.read("known_consumers"), self.wh.read("consumer_history"), "user_id"
+                self.wh.read("known_consumers"), self.wh.read("consumer_history", self.others | self.own), "user_id"
             ),
         )
 
     def facts(self) -> None:
-        self._replace_batch("action_history", facts.action_facts(self.valid))
-        self._replace("action_increment", self.wh.read_batch("action_history", self.batch_id))
+        self._write_batch("action_history", facts.action_facts(self.valid))
+        self._replace("action_increment", self._written("action_history"))
 
     def ledger(self) -> None:
-        self._replace_batch("action_ledger", facts.ledger_append(self.valid))
+        self._write_batch("action_ledger", facts.ledger_append(self.valid))
 
     def grades(self) -> None:
-        ledger = self.wh.read("action_ledger")
+        ledger = self.wh.read("action_ledger", self.others | self.own)
         # The summary feeds both quartile sets and the grading: read the ledger once.
         summary = materialize(scoring.activity_summary(ledger, self.as_of, self.horizon_days))
-        grades = scoring.rfm_scores(ledger, self.as_of, self.horizon_days, summary=summary)
-        self._replace_batch("rfm_scores", grades)
+        # Commits hold the latest day of every other batch: no second look at the ledger.
+        earlier = F.lit(self.wh.latest_day(without=self.batch_id)).cast("date")
+        own = scoring.recency_anchor(self._written("action_ledger"))
+        anchor = own.select(F.greatest("anchor_date", earlier).alias("anchor_date"))
+        self._write_batch("rfm_scores", scoring.grade(summary, scoring.thresholds(summary, anchor=anchor)))
 
     def profiles(self) -> None:
-        batch_facts = self.wh.read_batch("action_history", self.batch_id)
-        grades = self.wh.read_batch("rfm_scores", self.batch_id)
-        self._replace_batch("profile_history", profiles.latest_graded_activity(batch_facts, grades))
-        self._replace("profile_increment", self.wh.read_batch("profile_history", self.batch_id))
+        batch_facts = self._written("action_history")
+        grades = self._written("rfm_scores")
+        self._write_batch("profile_history", profiles.latest_graded_activity(batch_facts, grades))
+        self._replace("profile_increment", self._written("profile_history"))
 
     def insights(self) -> None:
-        self._replace_batch("insight_history", facts.insight_rows(self.valid))
-        self._replace("insight_increment", self.wh.read_batch("insight_history", self.batch_id))
+        self._write_batch("insight_history", facts.insight_rows(self.valid))
+        self._replace("insight_increment", self._written("insight_history"))
 
     def detect_prior_output(self) -> dict:
         """What an earlier run of this batch left behind: tables and whether it finished."""
         tables = [t for t in BATCH_TABLES if self.wh.has_batch(t, self.batch_id)]
-        committed = self.wh.committed().where(F.col("batch_id") == F.lit(self.batch_id)).count() > 0
-        return {"tables": tables, "committed": committed}
+        return {"tables": tables, "committed": self.finished_before}
+
+    def publish(self) -> None:
+        """Make this run the one that counts for its batch."""
+        day = scoring.recency_anchor(self._written("action_ledger")).withColumnRenamed("anchor_date", "latest_day")
+        self.wh.commit(day.select(
+            F.lit(self.batch_id).alias("batch_id"), F.lit(self.own[self.batch_id]).alias("run"), "latest_day",
+            F.lit(self.as_of).alias("run_as_of"),
+        ))
 
     # -- running the steps --------------------------------------------------------
 
@@ -189,7 +201,6 @@ class NightlyRun:
                 "complete" if self.prior_output["committed"] else "partial",
                 ", ".join(self.prior_output["tables"]),
             )
-        self.wh.uncommit(self.batch_id)
         try:
             if parallel > 1 and len(first) > 1:
                 with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -201,7 +212,7 @@ class NightlyRun:
             for s in later:
                 getattr(self, s)()
             if len(wanted) == len(STEPS):
-                self.wh.commit(self.batch_id, self.as_of)
+                self.publish()
         finally:
             self.raw.unpersist()
         return dict(self.counts)

@@ -3,27 +3,28 @@
 Layout under one root folder (any Hadoop path):
 
 * increments and registries are single folders, replaced as a whole;
-* histories, the event archive, the action ledger and the per-batch grades
-  live under ``<table>/batch_id=<N>/event_date=<D>/`` (grades without the
-  day level). A run of batch N replaces exactly the ``batch_id=N`` folder of
-  each table and nothing else, so a rerun after a stopped or repeated run
-  leaves every table as if the batch had run once;
-* the initial registries and the ledger backlog are copied in once, at
-  initialisation (ledger backlog as ``batch_id=0``).
+* histories, the event archive, the action ledger and the grades live under
+  ``<table>/batch_id=<N>/run=<R>/event_date=<D>/`` (grades without the day
+  level). Every run writes folders of its own and never touches another's;
+* ``batch_commits`` gets one row per batch when a run has written everything.
+  The newest commit names the run that counts for its batch, and every reader
+  follows it. A stopped run is never read, and the run before it stays valid;
+* the state before the first batch is copied in once, at initialisation (the
+  ledger's earlier rows as batch 0).
 
 Registries are derived, never patched: the registry "as it stood" for batch N
 is the initial ids plus every id that other batches' histories hold. They are
 rebuilt after the batch's increment and history are written.
 
-Writes force static partition overwrite on the batch folder, so a stale day
-left by an earlier partial run cannot survive. Reads pass an explicit schema,
-so empty or missing tables read as empty frames.
+Reads pass an explicit schema, so empty or missing tables read as empty frames.
+Folders of superseded runs stay for audits; a retention job may drop them.
 """
 
 from __future__ import annotations
 
-import tempfile
+import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,12 @@ TABLES: dict[str, tuple[str, bool, bool]] = {
 # Invalid landing rows, unchanged, with the reason they were set aside. Kept
 # next to the fifteen output tables, not counted among them.
 QUARANTINE = ARCHIVE + ", reason string"
-# One row per batch whose last run finished: written as the run's last step,
-# so a stopped run leaves its batch uncommitted.
-COMMITS = "run_as_of date, committed_at timestamp"
+# One row per finished run and batch, added as the run's last step; latest_day is
+# the latest event day of the batch's ledger rows.
+COMMITS = "batch_id bigint, run string, latest_day date, run_as_of date, committed_at timestamp"
 SIDE_TABLES = {
     "event_quarantine": (QUARANTINE, True, False),
-    "batch_commits": (COMMITS, True, False),
+    "batch_commits": (COMMITS, False, False),
 }
 
 # Copies of the state that existed before the first batch.
@@ -99,15 +100,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names, also set on the context.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint directory) is used
-    as given. Only a local-mode session without one gets a fresh temporary
-    folder; a cluster session without one is a configuration error.
+    as given. A session without one uses a folder beside its tables, under
+    ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="audienceflow-checkpoints-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
@@ -142,19 +141,44 @@ class Warehouse:
 
     # -- paths and existence -------------------------------------------------
 
-    def path(self, table: str, batch_id: int | None = None) -> str:
-        p = f"{self.root}/{table}"
-        return p if batch_id is None else f"{p}/batch_id={batch_id}"
+    def path(self, table: str, batch_id: int | None = None, run: str | None = None) -> str:
+        parts = [self.root, table]
+        parts += [f"batch_id={batch_id}"] if batch_id is not None else []
+        parts += [f"run={run}"] if run is not None else []
+        return "/".join(parts)
 
-    def _fs_exists(self, path: str) -> bool:
+    def _existing(self, paths: list[str]) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
 
     def has_batch(self, table: str, batch_id: int) -> bool:
-        """True when the table already holds output of this batch (partial or complete)."""
-        return self._fs_exists(self.path(table, batch_id))
+        """True when any run, finished or not, wrote this batch's rows of the table."""
+        return bool(self._existing([self.path(table, batch_id)]))
+
+    # -- runs -----------------------------------------------------------------
+
+    @staticmethod
+    def new_run() -> str:
+        """A name for the folders of one run."""
+        return f"r{uuid.uuid4().hex}"
+
+    def _newest_commits(self) -> DataFrame:
+        newest = F.max_by(F.struct("run", "latest_day"), "committed_at").alias("c")
+        return self.read("batch_commits").groupBy("batch_id").agg(newest).select("batch_id", "c.*")
+
+    def published(self) -> dict[int, str]:
+        """The run that counts for each batch (one entry per night)."""
+        return {row["batch_id"]: row["run"] for row in self._newest_commits().collect()}
+
+    def latest_day(self, without: int) -> dt.date | None:
+        """The latest ledger day of all batches but one, from their commits."""
+        return self._newest_commits().where(F.col("batch_id") != without).agg(F.max("latest_day")).first()[0]
+
+    def commit(self, commits: DataFrame) -> None:
+        """Publish finished runs: rows of batch_id, run, latest_day and run_as_of."""
+        rows = commits.withColumn("committed_at", F.current_timestamp()).to(_schema(self.spark, COMMITS))
+        rows.coalesce(1).write.mode("append").parquet(self.path("batch_commits"))
 
     # -- reads ----------------------------------------------------------------
 
@@ -165,15 +189,23 @@ class Warehouse:
         parts = [cols] + ([DAY] if by_day else []) + ([BATCH] if by_batch else [])
         return ", ".join(parts)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, runs: Mapping[int, str] | None = None) -> DataFrame:
+        """A table as published, or of the given run per batch; only their folders are listed."""
         schema = _schema(self.spark, self.full_schema(table))
-        path = self.path(table)
-        if not self._fs_exists(path):
+        if table in TABLES and TABLES[table][1]:
+            runs = self.published() if runs is None else runs
+            paths = self._existing([self.path(table, batch, run) for batch, run in runs.items()])
+        else:
+            paths = self._existing([self.path(table)])
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        found = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
+        return found.select(*schema.names)
 
-    def read_batch(self, table: str, batch_id: int) -> DataFrame:
-        return self.read(table).where(F.col("batch_id") == F.lit(batch_id))
+    def read_run(self, table: str, run: str) -> DataFrame:
+        """What one run wrote to a table, whichever batches those rows belong to."""
+        schema = _schema(self.spark, f"{self.full_schema(table)}, run string")
+        return self.spark.read.schema(schema).parquet(self.path(table)).where(F.col("run") == run).drop("run")
 
     # -- writes ---------------------------------------------------------------
 
@@ -191,8 +223,8 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
-    def replace_batch(self, table: str, batch_id: int, df: DataFrame) -> None:
-        """Replace one batch's folder of a batch-partitioned table, and only that."""
+    def write_batch(self, table: str, batch_id: int, run: str, df: DataFrame) -> None:
+        """Write one run's rows of one batch, by day where the table has days."""
         _, by_batch, by_day = TABLES[table]
         assert by_batch, f"{table} is not stored per batch"
         out = df.select(*self._columns(table))
@@ -203,41 +235,28 @@ class Warehouse:
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if by_day:
             writer = writer.partitionBy("event_date")
-        writer.parquet(self.path(table, batch_id))
+        writer.parquet(self.path(table, batch_id, run))
 
-    def replace_all_batches(self, table: str, df: DataFrame) -> None:
-        """Write a batch-partitioned table for many batches at once (backfill)."""
+    def write_batches(self, table: str, run: str, df: DataFrame) -> None:
+        """Write one run's rows of many batches at once (backfill)."""
         _, by_batch, by_day = TABLES[table]
-        parts = ["batch_id"] + (["event_date"] if by_day else [])
+        days = ["event_date"] if by_day else []
         (
-            df.select(*self._columns(table), "batch_id")
-            .hint("rebalance", *parts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*parts)
+            df.select(*self._columns(table), "batch_id", F.lit(run).alias("run"))
+            .hint("rebalance", "batch_id", *days)
+            .write.mode("append")
+            .partitionBy("batch_id", "run", *days)
             .parquet(self.path(table))
         )
 
-    def commit(self, batch_id: int, as_of) -> None:
-        """Mark the batch's output complete."""
-        row = self.spark.range(1).select(
-            F.lit(as_of).cast("date").alias("run_as_of"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        self.replace_batch("batch_commits", batch_id, row)
-
-    def uncommit(self, batch_id: int) -> None:
-        """Mark the batch's output incomplete while a run rewrites it."""
-        self.replace_batch("batch_commits", batch_id, self.spark.createDataFrame([], COMMITS))
-
-    def committed(self) -> DataFrame:
-        """Batch ids whose last run finished."""
-        return self.read("batch_commits").select("batch_id").distinct()
-
     def initialise(self, known_brands: DataFrame, known_consumers: DataFrame, backlog: DataFrame) -> None:
         """The state before the first batch: initial registries and ledger backlog."""
         known_brands.select("brand_id").write.mode("overwrite").parquet(self.path("known_brands"))
         known_consumers.select("user_id").write.mode("overwrite").parquet(self.path("known_consumers"))
         self.replace(table="brand_registry", df=self.read("known_brands"))
         self.replace(table="consumer_registry", df=self.read("known_consumers"))
-        self.replace_batch("action_ledger", 0, backlog)
+        run = self.new_run()
+        self.write_batch("action_ledger", 0, run, backlog)
+        self.commit(backlog.agg(F.max("event_date").alias("latest_day")).select(
+            F.lit(0).alias("batch_id"), F.lit(run).alias("run"), "latest_day", F.lit(None).alias("run_as_of")
+        ))
