@@ -2,8 +2,10 @@
 
 Every function takes a SparkSession and the folder holding the input tables
 (``landing_events``, ``ledger_backlog``, ``known_consumers``, ``known_brands``
-and ``landing_runs`` as Parquet) and returns a lazy DataFrame. Nothing is
-collected except the run day, a single scalar from the small run log.
+and ``landing_runs`` as Parquet) and returns a DataFrame. Histories, registries,
+the ledger and grades are written to a new warehouse under the shared checkpoint
+folder and read back from there. Nothing is collected except the run day, a
+single scalar from the small run log.
 
 Single-run jobs treat the whole feed as one batch against the initial state,
 with "today" = the latest run day of the run log. Replay jobs (``*_history``,
@@ -66,6 +68,25 @@ def _replay(spark: SparkSession, folder: str) -> Replay:
     )
 
 
+def _stored(table: str, rows: DataFrame) -> DataFrame:
+    """Write a table's rows by batch and day, and return what is stored.
+
+    Rows without a batch belong to one batch, the whole feed.
+    """
+    spark = rows.sparkSession
+    wh = Warehouse(spark, scratch_root(spark, table))
+    run = wh.new_run()
+    by_batch = rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(0))
+    wh.write_batches(table, run, by_batch)
+    return wh.read_run(table, run).select(*rows.columns)
+
+
+def _stored_registry(table: str, ids: DataFrame) -> DataFrame:
+    wh = Warehouse(ids.sparkSession, scratch_root(ids.sparkSession, table))
+    wh.replace(table, ids)
+    return wh.read(table)
+
+
 # -- feed and quality --------------------------------------------------------
 
 
@@ -139,7 +160,7 @@ def action_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def action_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder)
+    return _stored("action_ledger", _ledger(spark, folder))
 
 
 def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +181,7 @@ def recency_anchor(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: how recent, frequent and valuable is each customer's activity?"""
-    return _graded(spark, folder)
+    return _stored("rfm_scores", _graded(spark, folder))
 
 
 def approx_frequency_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,27 +255,31 @@ def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).brand_history()
+    return _stored("brand_history", _replay(spark, folder).brand_history())
 
 
 def brand_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).brand_registry()
+    """The ids known before the first batch and those of the stored history."""
+    history = brand_history(spark, folder)
+    return _stored_registry("brand_registry", dimensions.registry(tables.known_brands(spark, folder), history, "brand_id"))
 
 
 def consumer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).consumer_history()
+    return _stored("consumer_history", _replay(spark, folder).consumer_history())
 
 
 def consumer_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).consumer_registry()
+    """The ids known before the first batch and those of the stored history."""
+    history = consumer_history(spark, folder)
+    return _stored_registry("consumer_registry", dimensions.registry(tables.known_consumers(spark, folder), history, "user_id"))
 
 
 def action_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).action_history()
+    return _stored("action_history", _replay(spark, folder).action_history())
 
 
 def insight_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).insight_history()
+    return _stored("insight_history", _replay(spark, folder).insight_history())
 
 
 def activity_summary_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +308,12 @@ def segment_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay(spark, folder).profile_history()
+    return _stored("profile_history", _replay(spark, folder).profile_history())
+
+
+def profile_history_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows of every successful run, replays included: what did a replay change?"""
+    return _replay(spark, folder).profile_by_run().select("run_id", "batch_id", *profiles.PROFILE_COLUMNS)
 
 
 def current_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -293,46 +293,3 @@ class Replay:
             "user_id", "gender", "province", "city", "created_date", "birth_date"
         )
         return self.current_profile().join(attrs, "user_id", "left")
-
-    # -- per-run report ------------------------------------------------------
-
-    def backfill_report(self) -> DataFrame:
-        """Per successful run: rows landed, validated, registered, graded and published."""
-        per_batch = self.typed.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("landing_rows"),
-            F.count_if(F.col("valid")).alias("valid_rows"),
-        )
-        new_brands = self.brand_history().groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_brands"))
-        new_users = self.consumer_history().groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_users"))
-        fact_counts = self.action_history().groupBy("batch_id").agg(F.count(F.lit(1)).alias("facts"))
-        insight_counts = self.insight_history().groupBy("batch_id").agg(F.count(F.lit(1)).alias("insights"))
-        graded = self.score_history().groupBy("run_id").agg(F.count(F.lit(1)).alias("graded"))
-        profiled = self.profile_by_run().groupBy("run_id").agg(F.count(F.lit(1)).alias("profiles"))
-
-        valid_by_seq = per_batch.join(self.batches.select("batch_id", "first_seq"), "batch_id")
-        backlog_rows = self.backlog.agg(F.count(F.lit(1)).alias("backlog_rows"))
-        sched = self.schedule.select("run_id", "batch_id", "seq")
-        ledger_rows = (
-            sched.join(valid_by_seq.select("first_seq", "valid_rows"), F.col("first_seq") <= F.col("seq"), "left")
-            .groupBy("run_id")
-            .agg(F.coalesce(F.sum("valid_rows"), F.lit(0)).alias("batch_rows"))
-            .crossJoin(backlog_rows)
-            .select("run_id", (F.col("batch_rows") + F.col("backlog_rows")).alias("ledger_rows"))
-        )
-
-        zero = F.lit(0).cast("long")
-        out = (
-            sched.join(per_batch, "batch_id", "left")
-            .join(new_brands, "batch_id", "left")
-            .join(new_users, "batch_id", "left")
-            .join(fact_counts, "batch_id", "left")
-            .join(insight_counts, "batch_id", "left")
-            .join(ledger_rows, "run_id", "left")
-            .join(graded, "run_id", "left")
-            .join(profiled, "run_id", "left")
-        )
-        cols = ["landing_rows", "valid_rows", "new_brands", "new_users", "facts",
-                "ledger_rows", "graded", "profiles", "insights"]
-        return out.select(
-            "run_id", "batch_id", *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in cols]
-        )

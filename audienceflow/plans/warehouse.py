@@ -26,7 +26,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -202,6 +202,12 @@ class Warehouse:
         found = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
         return found.select(*schema.names)
 
+    def rows_per_run(self, table: str, job: str) -> DataFrame:
+        """run, n: the rows that each run of one job wrote; their names begin with the job's."""
+        schema = _schema(self.spark, f"{self.full_schema(table)}, run string")
+        written = self.spark.read.schema(schema).parquet(self.path(table)).where(F.col("run").startswith(job))
+        return written.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+
     def read_run(self, table: str, run: str) -> DataFrame:
         """What one run wrote to a table, whichever batches those rows belong to."""
         schema = _schema(self.spark, f"{self.full_schema(table)}, run string")
@@ -237,8 +243,8 @@ class Warehouse:
             writer = writer.partitionBy("event_date")
         writer.parquet(self.path(table, batch_id, run))
 
-    def write_batches(self, table: str, run: str, df: DataFrame) -> None:
-        """Write one run's rows of many batches at once (backfill)."""
+    def write_batches(self, table: str, run: str | Column, df: DataFrame) -> None:
+        """Write rows of many batches at once; run: one name, or each row's."""
         _, by_batch, by_day = TABLES[table]
         days = ["event_date"] if by_day else []
         (

@@ -424,6 +424,8 @@ profile_h as (select p.* exclude (run_id) from profile_r p join batch_runs b on
 
 PROFILE_HISTORY = _with(BASE_CTES, RUNS_CTES) + PROFILE_BY_RUN + "select * from profile_h"
 
+PROFILE_HISTORY_BY_RUN = _with(BASE_CTES, RUNS_CTES) + PROFILE_BY_RUN + "select * from profile_r"
+
 CURRENT_PROFILE_CTE = """
 , cur_day as (select user_id, max(event_date) as event_date from profile_h where user_id is not null group by user_id),
 current_p as (
