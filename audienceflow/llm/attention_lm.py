@@ -4,8 +4,9 @@ Texts are lower-cased, their words joined by single spaces, and cut into the
 subwords of a given vocabulary file. The model reads the last subwords through
 one layer of masked attention with a learned weight for every distance, and
 predicts the next subword in two steps: its class, then the subword within its
-class, by what followed the last subword in training. The commonest subwords
-have classes of their own.
+class, by what followed the last subword in the corpus. The commonest subwords
+have classes of their own. Frequencies count every training text; attention
+learns from a sample.
 
 A text is scored in overlapping windows: each covers SPAN new subwords, and CONTEXT
 earlier ones that are read but not scored again, so every subword counts once.
@@ -16,16 +17,18 @@ Defined results: a null or empty text is only its end, which is scored as well.
 from __future__ import annotations
 
 import base64
-import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from audienceflow.llm.texts import ASCII_LOWER, WORD, pieces
+from audienceflow.llm.texts import gather, slices
 
 CONTEXT, SPAN = 8, 24
 PRIOR = 5  # how many sightings the plain frequency of a subword counts for
@@ -40,61 +43,124 @@ class Subwords:
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.end = max(self.ranks.values()) + 1
-        self.words = re.compile(WORD)
         self.encoding = None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"encoding": None}
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """The ids of a text and its end."""
+    def cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, each word with a space before it, and how many each has."""
         if self.encoding is None:
             self.encoding = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
-        parts = []
-        for part in pieces(text or ""):
-            plain = " " + " ".join(self.words.findall(part.translate(ASCII_LOWER)))
-            parts.append(np.array(self.encoding.encode_ordinary(plain) if len(plain) > 1 else [], np.int64))
-        return np.concatenate([*parts, [self.end]])
+            self.opens = np.zeros(self.end, bool)
+            self.opens[[i for token, i in self.ranks.items() if token.startswith(b" ")]] = True
+        ids = np.array(self.encoding.encode_ordinary("".join(f" {w}" for w in words)), np.int64)
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) == len(words):
+            return ids, np.diff(np.append(starts, len(ids)))
+        # Some other white space took a word's space along: cut the words one by one.
+        each = [np.array(self.encoding.encode_ordinary(f" {w}"), np.int64) for w in words]
+        return np.concatenate([np.zeros(0, np.int64), *each]), np.array([len(x) for x in each], np.int64)
 
+    def ids(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text and its end. A word that occurs again is cut only once."""
+        number: defaultdict[bytes, int] = defaultdict()
+        number.default_factory = number.__len__
+        # Bytes are lower-cased (A-Z) and split at ASCII white space only, as words are defined.
+        spoken = [np.array([number[w] for w in (text or "").encode().lower().split()], np.int64) for text in texts]
+        flat, counts = self.cut([w.decode() for w in number])
+        starts = np.cumsum(counts) - counts
+        return [np.append(gather(flat, starts[own], counts[own]), self.end) for own in spoken]
 
-class AttentionModel:
-    def __init__(self, weights: dict[str, np.ndarray], entry: np.ndarray, target: np.ndarray, inside: np.ndarray):
-        """entry, target, inside: each id's row of the input table, its class, and its log share of the class."""
-        self.weights, self.entry, self.target, self.inside = weights, entry, target, inside
 
-    @classmethod
-    def fit(
-        cls, texts: Iterable[np.ndarray], size: int, classes: int = 48, entries: int = 2048, width: int = 16,
-        steps: int = 800, batch: int = 128, rate: float = 0.01, seed: int = 3,
-    ) -> AttentionModel:
-        """Train on the ids of a bounded sample of texts; size: the number of ids there are."""
-        texts = [np.array([size - 1]), *texts]
-        counts = np.bincount(np.concatenate(texts), minlength=size) + 0.05
+def count_pairs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """before, after and n: how often an id follows another one. A text follows an end."""
+    after = np.concatenate(texts)
+    size = int(after.max()) + 1
+    pairs, counts = np.unique(np.append(after[-1], after[:-1]) * size + after, return_counts=True)
+    return pairs // size, pairs % size, counts
+
+
+def pair_counts(docs: DataFrame, subwords: Subwords, text: str = "text") -> DataFrame:
+    """before, after, n over all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0), 4 << 20):
+                found = count_pairs(subwords.ids(part.to_pylist()))
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["before", "after", "n"])
+
+    return docs.select(text).mapInArrow(count, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
+class Inventory:
+    """Each id's row of the input table, its class, and its log share of the class, by frequency.
+
+    ``counts`` has one number for every id. Half the classes are single common
+    ids; the rest of the ids share the others. Row 0 stands for all rarer ids.
+    """
+
+    def __init__(self, counts: np.ndarray, classes: int = 64, entries: int = 3072):
+        self.classes, self.entries, size = classes, entries, len(counts)
+        counts = counts + 0.05
         by_count = np.argsort(-counts, kind="stable")
-        entry, target = np.zeros((2, size), np.int64)
-        entry[by_count[: entries - 1]] = np.arange(1, min(entries, size + 1))
-        # Half the classes are single common ids; the rest of the ids share the others by frequency.
+        self.entry, self.target = np.zeros((2, size), np.int64)
+        self.common = by_count[: entries - 1]
+        self.entry[self.common] = np.arange(1, len(self.common) + 1)
         alone = classes // 2
-        target[by_count[:alone]] = np.arange(min(alone, size))
+        self.target[by_count[:alone]] = np.arange(min(alone, size))
         rest = by_count[alone:]
         mass = np.cumsum(counts[rest])
         if len(rest):
-            target[rest] = alone + np.minimum(classes - alone - 1, ((classes - alone) * mass / mass[-1]).astype(np.int64))
-        inside = np.log(counts / np.bincount(target, counts, classes)[target]).astype(np.float32)
+            self.target[rest] = alone + np.minimum(classes - alone - 1, ((classes - alone) * mass / mass[-1]).astype(np.int64))
+        self.mass = np.bincount(self.target, counts, classes)
+        self.inside = np.log(counts / self.mass[self.target]).astype(np.float32)
+
+    @classmethod
+    def of(cls, pairs: DataFrame, size: int) -> Inventory:
+        """From pair_counts; size: the number of ids there are, which bounds what the driver gets."""
+        counts = np.zeros(size)
+        found = pairs.groupBy("after").agg(F.sum("n").alias("n")).toPandas()
+        counts[found["after"].to_numpy(np.int64)] = found["n"]
+        return cls(counts)
+
+    def follows(self, pairs: DataFrame) -> tuple[np.ndarray, ...]:
+        """Pair counts by row before, row after and class after: at most entries * (entries + classes) sums."""
+        spark = pairs.sparkSession
+        rows = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(self.entry)), "row": self.entry, "class": self.target}))
+        before = F.broadcast(rows.select(F.col("id").alias("before"), F.col("row").alias("first")))
+        after = F.broadcast(rows.select(F.col("id").alias("after"), F.col("row").alias("second"), "class"))
+        sums = pairs.join(before, "before").join(after, "after").groupBy("first", "second", "class").agg(F.sum("n").alias("n")).toPandas()
+        return tuple(sums[column].to_numpy(np.int64) for column in ("first", "second", "class", "n"))
+
+
+class AttentionModel:
+    def __init__(self, weights: dict[str, np.ndarray], inventory: Inventory):
+        self.weights, self.entry, self.target, self.inside = weights, inventory.entry, inventory.target, inventory.inside
+
+    @classmethod
+    def fit(
+        cls, texts: Iterable[np.ndarray], inventory: Inventory, follows: tuple[np.ndarray, ...], width: int = 16,
+        steps: int = 800, batch: int = 128, rate: float = 0.01, seed: int = 3,
+    ) -> AttentionModel:
+        """Train attention on the ids of a bounded sample of texts.
+
+        inventory and follows (see Inventory.follows) come from the whole corpus.
+        """
+        texts = [np.array([len(inventory.entry) - 1]), *texts]
+        classes, entries, known = inventory.classes, inventory.entries, inventory.common
         draw = np.random.default_rng(seed)
         near = lambda *shape: draw.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
         w = {"e": draw.normal(0, 0.5, (entries, width)).astype(np.float32), "far": np.zeros(CONTEXT + SPAN, np.float32)}
         w |= {k: near(width, width) for k in ("q", "k", "v", "r")} | {"u": near(width, classes)}
-        w |= {"b": np.zeros(width, np.float32), "c": np.log(np.bincount(target, counts, classes) / counts.sum() + 1e-9).astype(np.float32)}
-        model = cls(w, entry, target, inside)
+        w |= {"b": np.zeros(width, np.float32), "c": np.log(inventory.mass / inventory.mass.sum() + 1e-9).astype(np.float32)}
+        model = cls(w, inventory)
         inputs, targets, scored = model.windows(texts)
-        # Within a class, the subword before decides: what followed it in the sample, and else frequency.
-        before, after = inputs[:, CONTEXT:][scored], targets[scored]
-        own = np.exp(inside)
-        common = entry[after] > 0
-        pairs = np.bincount(before[common] * entries + entry[after][common], minlength=entries**2).reshape(entries, entries)
-        in_class = np.bincount(before[common] * classes + target[after][common], minlength=entries * classes).reshape(entries, classes)
-        known = by_count[: entries - 1]
+        # Within a class, the subword before decides: what followed it in the corpus, and else frequency.
+        own, target = np.exp(inventory.inside), inventory.target
+        first, second, group, times = follows
+        pairs = np.bincount(first * entries + second, times, entries**2).reshape(entries, entries)
+        in_class = np.bincount(first * classes + group, times, entries * classes).reshape(entries, classes)
         model.unseen = np.log(PRIOR / (in_class + PRIOR)).astype(np.float32)
         model.after = np.zeros((entries, entries), np.float32)
         model.after[:, 1 : len(known) + 1] = np.log((pairs[:, 1 : len(known) + 1] + PRIOR * own[known]) / (in_class[:, target[known]] + PRIOR))
@@ -186,19 +252,13 @@ class AttentionModel:
         return np.bincount(owner, logs, len(texts)) / np.log(10)
 
 
-def log_probability(text: Column | str, model: AttentionModel, subwords: Subwords, window_ids: int = 1 << 19) -> Column:
+def log_probability(text: Column | str, model: AttentionModel, subwords: Subwords) -> Column:
     """The log10 probability of each whole text."""
 
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            done, waiting, held = [], [], 0
-            for text in texts:
-                waiting.append(subwords.ids(text.as_py()))
-                held += len(waiting[-1])
-                if held > window_ids:
-                    done.append(model.scores(waiting))
-                    waiting, held = [], 0
-            yield pa.array(np.concatenate([*done, model.scores(waiting)]), pa.float64())
+            done = [model.scores(subwords.ids(part.to_pylist())) for part in slices(texts)]
+            yield pa.array(np.concatenate([np.zeros(0), *done]), pa.float64())
 
     return score(text)

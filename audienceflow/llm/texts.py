@@ -18,7 +18,6 @@ WORD_END = re.compile(r"\S(?=\s)")
 SPACE_BYTES = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def id_fold(key: str, folds: int = 5) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -21,6 +22,7 @@ from audienceflow.llm import (
 from audienceflow.llm.components import components
 from audienceflow.llm.language_id import LanguageModel, language_of
 from audienceflow.llm.passage_quality import PassageModel
+from audienceflow.llm.texts import WORD
 from audienceflow.llm.word_frequency import word_scores
 
 ODD_TEXTS = [None, "", " \n", "a", "One two", "it's  we'll\n\n x \t", "<|endoftext|> hi<|endoftext|>", "日本 é 😀 ½²", "ha " * 3000, "x" * 5000]
@@ -201,7 +203,10 @@ def test_language_model_learns_and_scores_every_subword_once(spark):
     draw = random.Random(5)
     pattern = [3, 4, 5, 6]
     texts = [np.array([pattern[(i + s) % 4] for i in range(60)] + [9]) for s in draw.choices(range(4), k=200)]
-    model = attention_lm.AttentionModel.fit(texts, 10, classes=6, entries=8, steps=200)
+    before, after, times = attention_lm.count_pairs(texts)
+    inventory = attention_lm.Inventory(np.bincount(after, times, 10), classes=6, entries=8)
+    follows = inventory.entry[before], inventory.entry[after], inventory.target[after], times
+    model = attention_lm.AttentionModel.fit(texts, inventory, follows, steps=200)
     assert model.scores(texts[:1])[0] > 61 * np.log10(0.5)
     # Probabilities of all continuations of a text sum to one.
     rows, _, _ = model.windows([np.array([3, 4, 9])])
@@ -211,6 +216,19 @@ def test_language_model_learns_and_scores_every_subword_once(spark):
     assert model.scores([texts[0], texts[1][:7], texts[2]])[1] == pytest.approx(model.scores([texts[1][:7]])[0], rel=1e-4)
 
 
+def test_subwords_are_those_of_each_word(spark):
+    import tiktoken
+
+    subwords = attention_lm.Subwords(tokenizer_file("byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=attention_lm.SPLIT, mergeable_ranks=subwords.ranks, special_tokens={})
+    texts = [*ODD_TEXTS, "One two ONE", "a\u00a0 \u00a0b \u3000 c"]
+    expected = [[i for w in re.findall(WORD, (t or "").lower()) for i in plain.encode_ordinary(f" {w}")] + [subwords.end] for t in texts]
+    for some in (texts, texts[:-1]):
+        assert [x.tolist() for x in subwords.ids(some)] == expected[: len(some)]
+    pairs = attention_lm.pair_counts(documents(spark, texts), subwords).collect()
+    assert sum(p.n for p in pairs) == sum(map(len, expected))
+
+
 def test_word_scores_match_plain_counts(spark):
     texts = ["b a A", "a c c", None, "zz a", ""]
     docs = documents(spark, texts)
