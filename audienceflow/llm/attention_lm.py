@@ -161,7 +161,10 @@ class AttentionModel:
         first, second, group, times = follows
         pairs = np.bincount(first * entries + second, times, entries**2).reshape(entries, entries)
         in_class = np.bincount(first * classes + group, times, entries * classes).reshape(entries, classes)
-        model.unseen = np.log(PRIOR / (in_class + PRIOR)).astype(np.float32)
+        # Subwords without a row share, by frequency, what was counted for all of them in their class.
+        rarer = np.bincount(target[inventory.entry == 0], own[inventory.entry == 0], classes)
+        others = np.bincount((first * classes + group)[second == 0], times[second == 0], entries * classes).reshape(entries, classes)
+        model.unseen = np.log((others / np.where(rarer > 0, rarer, 1) + PRIOR) / (in_class + PRIOR)).astype(np.float32)
         model.after = np.zeros((entries, entries), np.float32)
         model.after[:, 1 : len(known) + 1] = np.log((pairs[:, 1 : len(known) + 1] + PRIOR * own[known]) / (in_class[:, target[known]] + PRIOR))
         # Classes start from the same counts; attention learns what they miss.

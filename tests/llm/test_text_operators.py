@@ -216,6 +216,18 @@ def test_language_model_learns_and_scores_every_subword_once(spark):
     assert model.scores([texts[0], texts[1][:7], texts[2]])[1] == pytest.approx(model.scores([texts[1][:7]])[0], rel=1e-4)
 
 
+def test_probabilities_sum_to_one_where_rare_subwords_follow():
+    draw = np.random.default_rng(6)
+    texts = [np.append(draw.integers(0, 40, 50), 40) for _ in range(100)]
+    before, after, times = attention_lm.count_pairs(texts)
+    inventory = attention_lm.Inventory(np.bincount(after, times, 41), classes=6, entries=8)
+    follows = inventory.entry[before], inventory.entry[after], inventory.target[after], times
+    model = attention_lm.AttentionModel.fit(texts, inventory, follows, steps=5)
+    rows, _, _ = model.windows(texts[:1])
+    every = [model.log_probabilities(rows, np.full((len(rows), attention_lm.SPAN), i)) for i in range(41)]
+    assert np.exp(every).sum(0) == pytest.approx(1, abs=1e-3)
+
+
 def test_subwords_are_those_of_each_word(spark):
     import tiktoken
 
