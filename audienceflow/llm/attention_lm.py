@@ -5,8 +5,9 @@ subwords of a given vocabulary file. The model reads the last subwords through
 one layer of masked attention with a learned weight for every distance, and
 predicts the next subword in two steps: its class, then the subword within its
 class, by what followed the last subword in the corpus. The commonest subwords
-have classes of their own. Frequencies count every training text; attention
-learns from a sample.
+have classes of their own. Frequencies count every training text. Attention
+starts from a sample and then learns from every training text: each task trains
+the weights on its texts, and the mean of all tasks is what remains.
 
 A text is scored in overlapping windows: each covers SPAN new subwords, and CONTEXT
 earlier ones that are read but not scored again, so every subword counts once.
@@ -17,6 +18,7 @@ Defined results: a null or empty text is only its end, which is scored as well.
 from __future__ import annotations
 
 import base64
+import copy
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -81,16 +83,47 @@ def count_pairs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
     return pairs // size, pairs % size, counts
 
 
+def subword_ids(text: Column | str, subwords: Subwords) -> Column:
+    """The ids of each text and its end."""
+
+    @arrow_udf("array<int>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for part in slices(texts, 4 << 20):
+                ids = subwords.ids(part.to_pylist())
+                ends = np.cumsum([0, *map(len, ids)])
+                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32())))
+            yield pa.concat_arrays(parts)
+
+    return cut(text)
+
+
+def id_lists(column: pa.Array, most: int = 1 << 18) -> Iterator[list[np.ndarray]]:
+    """The ids of consecutive texts, each list with at most ``most`` ids or one text."""
+    flat, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield np.split(flat[before : ends[stop - 1]].astype(np.int64), ends[start : stop - 1] - before)
+        start = stop
+
+
 def pair_counts(docs: DataFrame, subwords: Subwords, text: str = "text") -> DataFrame:
     """before, after, n over all texts."""
+    return id_pair_counts(docs.select(subword_ids(text, subwords).alias("ids")))
+
+
+def id_pair_counts(docs: DataFrame, ids: str = "ids") -> DataFrame:
+    """before, after, n over all texts, given as subword_ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), 4 << 20):
-                found = count_pairs(subwords.ids(part.to_pylist()))
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["before", "after", "n"])
+            for texts in id_lists(batch.column(0), 1 << 20):
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in count_pairs(texts)], ["before", "after", "n"])
 
-    return docs.select(text).mapInArrow(count, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    return docs.select(ids).mapInArrow(count, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
 class Inventory:
@@ -143,7 +176,7 @@ class AttentionModel:
         cls, texts: Iterable[np.ndarray], inventory: Inventory, follows: tuple[np.ndarray, ...], width: int = 16,
         steps: int = 800, batch: int = 128, rate: float = 0.01, seed: int = 3,
     ) -> AttentionModel:
-        """Train attention on the ids of a bounded sample of texts.
+        """Train attention on the ids of a bounded sample of texts; ``train`` goes on with all.
 
         inventory and follows (see Inventory.follows) come from the whole corpus.
         """
@@ -172,16 +205,54 @@ class AttentionModel:
         w["g"] = np.log((in_class + PRIOR * share) / (in_class.sum(1, keepdims=True) + PRIOR)).astype(np.float32)
         w["c"] = np.zeros(classes, np.float32)
         w["u"] *= np.float32(0.1)
-        m, s = ({k: np.zeros_like(v) for k, v in w.items() if k != "g"} for _ in range(2))
+        descent = Descent(model)
         for step in range(1, steps + 1):
             rows = draw.integers(0, len(inputs), min(batch, len(inputs)))
-            for k, g in model.gradients(inputs[rows], targets[rows], scored[rows]).items():
-                m[k] += 0.1 * (g - m[k])
-                s[k] += 0.01 * (g * g - s[k])
-                now = rate * (1 - step / (steps + 1))
-                w[k] -= (now * (m[k] / (1 - 0.9**step)) / (np.sqrt(s[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+            descent.step(inputs[rows], targets[rows], scored[rows], rate * (1 - step / (steps + 1)))
         return model
 
+    def train(self, docs: DataFrame, ids: str = "ids", passes: int = 1, batch: int = 128, rate: float = 0.003, seed: int = 3) -> None:
+        """Train attention on all texts, given as subword_ids.
+
+        In a pass every task starts from the same weights and takes steps over
+        all its texts. The new weights are the mean over tasks, by subwords read.
+        """
+        names = sorted(self.weights.keys() - {"g"})
+        for _ in range(passes):
+            start = copy.copy(self)
+            start.after = start.unseen = None  # large, and not needed to learn
+
+            def learn(batches: Iterator[pa.RecordBatch], start: AttentionModel = start) -> Iterator[pa.RecordBatch]:
+                own, draw, seen = copy.copy(start), np.random.default_rng(seed), 0
+                own.weights = {k: v.copy() for k, v in start.weights.items()}
+                descent = Descent(own)
+                for arrived in batches:
+                    for texts in id_lists(arrived.column(0)):
+                        inputs, targets, scored = own.windows(texts)
+                        order = draw.permutation(len(inputs))
+                        for rows in np.array_split(order, -(-len(order) // batch)):
+                            descent.step(inputs[rows], targets[rows], scored[rows], rate)
+                        seen += int(scored.sum())
+                if seen:
+                    moved = np.concatenate([(own.weights[k] - start.weights[k]).ravel() for k in names]).astype(np.float64)
+                    yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([(moved * seen).tobytes()], pa.binary())], ["seen", "moved"])
+
+            def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                seen, moved = 0, 0
+                for arrived in batches:
+                    for n, part in zip(*map(pa.Array.to_pylist, arrived.columns), strict=True):
+                        seen, moved = seen + n, moved + np.frombuffer(part)
+                if seen:
+                    yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([moved.tobytes()], pa.binary())], ["seen", "moved"])
+
+            kind = "seen long, moved binary"
+            sums = docs.select(ids).mapInArrow(learn, kind).repartition(8).mapInArrow(add, kind).collect()
+            if sums:
+                mean = sum(np.frombuffer(row["moved"]) for row in sums) / sum(row["seen"] for row in sums)
+                ends = np.cumsum([self.weights[k].size for k in names])
+                for k, part in zip(names, np.split(mean, ends[:-1]), strict=True):
+                    self.weights[k] = (self.weights[k] + part.reshape(self.weights[k].shape)).astype(np.float32)
+
     def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Input rows, target classes and which targets count, one line per window of all texts."""
         sizes = np.array([len(t) for t in texts])
@@ -233,8 +304,9 @@ class AttentionModel:
         dq, dk, dv = ds @ f["k"] * scale, ds.transpose(0, 2, 1) @ f["q"] * scale, a.transpose(0, 2, 1) @ dz
         dx = dk @ w["k"].T + dv @ w["v"].T
         dx[:, CONTEXT:] += dz @ w["r"].T + dq @ w["q"].T
-        de = np.zeros_like(w["e"])
-        np.add.at(de, rows.ravel(), flat(dx))
+        width = x.shape[2]
+        places = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
+        de = np.bincount(places, dx.ravel(), w["e"].size).reshape(w["e"].shape).astype(np.float32)
         near = f["distance"] >= 0
         return {
             "e": de, "far": np.bincount(f["distance"][near], ds.sum(0)[near], CONTEXT + SPAN).astype(np.float32),
@@ -255,13 +327,28 @@ class AttentionModel:
         return np.bincount(owner, logs, len(texts)) / np.log(10)
 
 
-def log_probability(text: Column | str, model: AttentionModel, subwords: Subwords) -> Column:
-    """The log10 probability of each whole text."""
+class Descent:
+    """Steps down the gradient of a model's weights (Adam). What was counted stays as it is."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.m, self.s = ({k: np.zeros_like(v) for k, v in model.weights.items() if k != "g"} for _ in range(2))
+
+    def step(self, rows: np.ndarray, ids: np.ndarray, scored: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        w, m, s = self.model.weights, self.m, self.s
+        for k, g in self.model.gradients(rows, ids, scored).items():
+            m[k] += 0.1 * (g - m[k])
+            s[k] += 0.01 * (g * g - s[k])
+            w[k] -= (rate * (m[k] / (1 - 0.9**self.steps)) / (np.sqrt(s[k] / (1 - 0.99**self.steps)) + 1e-6)).astype(np.float32)
+
+
+def log_probability(ids: Column | str, model: AttentionModel) -> Column:
+    """The log10 probability of each whole text, given as subword_ids."""
 
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            done = [model.scores(subwords.ids(part.to_pylist())) for part in slices(texts)]
-            yield pa.array(np.concatenate([np.zeros(0), *done]), pa.float64())
+        for column in batches:
+            yield pa.array(np.concatenate([np.zeros(0), *map(model.scores, id_lists(column))]), pa.float64())
 
-    return score(text)
+    return score(ids)

@@ -120,17 +120,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str, sample: int = 4000) -> DataFrame:
     """The log10 probability of every document, by a language model and by word frequency.
 
-    Subword and word frequencies count all documents outside fold 1; the language
-    model's attention is trained on about ``sample`` of them.
+    Both learn from all documents outside fold 1. The language model's attention
+    starts from about ``sample`` of them.
     """
     docs = read_input(spark, folder, "documents").select("doc_id", "text")
     training = docs.where(id_fold("doc_id") != 1)
     subwords = attention_lm.Subwords(vocabulary_file("byte_bpe_50k.tiktoken"))
     texts = sample_per_label(training.withColumn("all", F.lit(1)), "all", "doc_id", sample)["text"]
-    pairs = materialize(attention_lm.pair_counts(training, subwords))
+    cut = materialize(docs.select("doc_id", attention_lm.subword_ids("text", subwords).alias("ids")))
+    learned = cut.where(id_fold("doc_id") != 1)
+    pairs = materialize(attention_lm.id_pair_counts(learned))
     inventory = attention_lm.Inventory.of(pairs, subwords.end + 1)
     model = attention_lm.AttentionModel.fit(subwords.ids(texts), inventory, inventory.follows(pairs))
-    scores = docs.select("doc_id", (id_fold("doc_id") == 1).alias("held_out"), attention_lm.log_probability("text", model, subwords).alias("score"))
+    model.train(learned)
+    scores = cut.select("doc_id", (id_fold("doc_id") == 1).alias("held_out"), attention_lm.log_probability("ids", model).alias("score"))
     return scores.join(word_scores(docs, training), "doc_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -228,6 +228,21 @@ def test_probabilities_sum_to_one_where_rare_subwords_follow():
     assert np.exp(every).sum(0) == pytest.approx(1, abs=1e-3)
 
 
+def test_attention_learns_from_all_texts(spark):
+    # Which of 6 and 7 follows a 5 depends on the subword before it, so pair counts can't tell. The sample has no 5.
+    draw = random.Random(7)
+    texts = [np.array([x for _ in range(20) for x in draw.choice([(3, 5, 6), (4, 5, 7)])] + [9]) for _ in range(3000)]
+    before, after, times = attention_lm.count_pairs(texts)
+    inventory = attention_lm.Inventory(np.bincount(after, times, 10), classes=16, entries=16)
+    follows = inventory.entry[before], inventory.entry[after], inventory.target[after], times
+    model = attention_lm.AttentionModel.fit([np.array([3, 4, 3, 9])], inventory, follows, steps=20)
+    sampled = model.scores(texts[:50]).sum()
+    rows = spark.createDataFrame([(t.tolist(),) for t in texts], "ids array<int>").repartition(3)
+    model.train(rows, passes=4, batch=16, rate=0.01)
+    assert model.scores(texts[:50]).sum() > 0.8 * sampled
+    model.train(rows.limit(0))
+
+
 def test_subwords_are_those_of_each_word(spark):
     import tiktoken
 
