@@ -81,12 +81,14 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix of all sources takes, and when."""
     docs = read_input(spark, folder, "documents")
-    return mixed(docs).select("doc_id", "size", "source_size", "target", "taken", "position")
+    sizes = document_sizes(docs)
+    mixed = curriculum_mix.mix(sizes, materialize(curriculum_mix.source_targets(sizes)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "position", "positions")
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    sizes = materialize(docs.select("doc_id", "source", curriculum_mix.word_count("text").alias("size")))
-    return curriculum_mix.mix(sizes, materialize(curriculum_mix.source_targets(sizes)))
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """doc_id, source and size in words, counted once."""
+    return materialize(docs.select("doc_id", "source", curriculum_mix.word_count("text").alias("size")))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

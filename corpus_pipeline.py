@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audienceflow.llm import jobs
-from audienceflow.llm.curriculum_mix import in_training_order
+from audienceflow.llm.curriculum_mix import in_training_order, mix, source_targets, word_count
 from audienceflow.llm.language_id import UNDETERMINED, language_of
 from audienceflow.llm.passage_quality import quality_of
 from audienceflow.llm.shingle_join import near_duplicates
-from audienceflow.plans.warehouse import scratch_root
+from audienceflow.plans.warehouse import materialize, scratch_root
 from audienceflow.sources.tables import read_input
 
 
@@ -43,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document that the mix begins again is there again, whole.
     """
-    plan = jobs.mixed(docs).where("taken > 0").select("doc_id", "position", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    copies = docs.join(plan, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    sizes = jobs.document_sizes(docs)
+    mixed = mix(docs.withColumn("size", word_count("text")), materialize(source_targets(sizes)), sizes=sizes)
+    copies = mixed.select(*docs.columns, F.explode("positions").alias("position"))
     return in_training_order(copies).select(docs.columns)
 
 

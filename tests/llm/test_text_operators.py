@@ -102,6 +102,17 @@ def test_mix_meets_targets(spark):
     assert len(mixed) == len(rows.collect())
 
 
+def test_every_copy_of_a_document_has_its_own_position(spark):
+    sizes = [(i, s, 10) for i, s in enumerate("a" * 20 + "b" * 200)]
+    rows = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    mixed = curriculum_mix.mix(rows, curriculum_mix.source_targets(rows), slope=0).collect()
+    for source, copies in (("a", 60), ("b", 160)):
+        # Under a constant weight, copies are evenly spread from the start of training to its end.
+        found = sorted(p for r in mixed if r.source == source for p in r.positions or [])
+        assert found == pytest.approx([i / copies for i in range(copies)])
+    assert all(r.position == (r.positions or [None])[0] for r in mixed)
+
+
 def test_words_are_counted_between_ascii_spaces(spark):
     rows = documents(spark, [*ODD_TEXTS, "a b\x0bc"]).select(curriculum_mix.word_count("text").alias("n")).collect()
     assert [r.n for r in rows][:5] == [0, 0, 0, 1, 2] and rows[-1].n == 2
