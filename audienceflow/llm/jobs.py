@@ -102,10 +102,15 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_input(spark, folder, "documents"), words=3, similarity="0.9")
 
 
-def encoded(docs: DataFrame, file: str = "byte_bpe_50k.json") -> tuple[DataFrame, bpe_lexicon.Vocabulary]:
-    """Documents with the token ids of their text, and the vocabulary that made them."""
+def encoded(
+    docs: DataFrame, file: str = "byte_bpe_50k.json", counted: DataFrame | None = None
+) -> tuple[DataFrame, bpe_lexicon.Vocabulary]:
+    """Documents with the token ids of their text, and the vocabulary that made them.
+
+    ``counted`` can name the same documents where they are cheaper to read, to count words.
+    """
     vocabulary = bpe_lexicon.Vocabulary(vocabulary_file(file))
-    lexicon = bpe_lexicon.share_lexicon(docs.sparkSession, bpe_lexicon.frequent_words(docs), vocabulary)
+    lexicon = bpe_lexicon.share_lexicon(docs.sparkSession, bpe_lexicon.frequent_words(docs if counted is None else counted), vocabulary)
     return docs.withColumn("ids", bpe_lexicon.encode("text", vocabulary, lexicon)), vocabulary
 
 

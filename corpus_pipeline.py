@@ -2,12 +2,13 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame. Its result is
 written as Parquet and read again as the next stage's documents. All but the
-last keep the columns doc_id, text, lang, source and n_chars.
+last keep the columns doc_id, text, lang, source and n_chars. The last adds each
+row's position in training, since files may be read back in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audienceflow.llm import jobs
@@ -50,8 +51,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return jobs.encoded(docs)[0].select("doc_id", "source", "lang", "ids")
+    """Token ids of every document with its position in training, from 0, and sorted by it.
+
+    ``docs`` are read from Parquet files that were written in training order.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg((F.max("_row") + 1).alias("_rows"))
+    # Files are numbered in order; a longer name has more digits.
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    placed = placed.join(F.broadcast(starts), "_file").withColumn("position", F.col("_start") + F.col("_row"))
+    return jobs.encoded(in_training_order(placed), counted=docs)[0].select("doc_id", "source", "lang", "ids", "position")
 
 
 STAGES = [

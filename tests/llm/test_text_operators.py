@@ -280,6 +280,20 @@ def test_word_scores_match_plain_counts(spark):
             assert row.base_score == pytest.approx(score)
 
 
+def test_token_ids_tell_their_training_order(spark, tmp_path):
+    import corpus_pipeline
+
+    tokenizer_file("byte_bpe_50k.json")
+    # Later files are larger, so they are read first.
+    rows = [(i, "word " * (1 + i * i), None, "s", 0) for i in range(60)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, n_chars long").repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{tmp_path}/docs")
+    corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/docs"), "").write.parquet(f"{tmp_path}/ids")
+    found = spark.read.parquet(f"{tmp_path}/ids").orderBy("position").collect()
+    assert [(r.doc_id, r.position) for r in found] == [(i, i) for i in range(60)]
+    assert corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/docs").limit(0), "").count() == 0
+
+
 def test_pipeline_handles_odd_tables(spark, odd):
     import corpus_pipeline
 
