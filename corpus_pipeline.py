@@ -34,9 +34,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document, by id, of every group of near duplicates."""
+    """Keep the first document, by id, of every group of near duplicates, once.
+
+    Rows with the same id are one document; the one with the greatest text stays.
+    Rows without an id are documents of their own.
+    """
     groups = near_duplicates(docs, words=5, similarity="0.8")
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    row = F.struct("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
+    once = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(row).alias("_row")).select("doc_id", "_row.*")
+    first = once.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    return first.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -113,6 +113,24 @@ def test_every_copy_of_a_document_has_its_own_position(spark):
     assert all(r.position == (r.positions or [None])[0] for r in mixed)
 
 
+def test_repeated_rows_are_one_document(spark):
+    import corpus_pipeline
+
+    rows = [(i, t, None, "s", 0) for i, t in [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g"), (3, "g"), (4, None), (None, "h"), (None, "i")]]
+    docs = spark.createDataFrame(rows, f"{DOCS}, n_chars long")
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(found, key=str) == [(1, "a b c d e f"), (3, "g"), (4, None), (None, "h"), (None, "i")]
+
+
+def test_repeated_rows_are_mixed_like_others(spark):
+    import corpus_pipeline
+
+    rows = [(i, "one two three", None, "s", 13) for i in [1, 1, 1, 2, 3, None, None]]
+    docs = spark.createDataFrame(rows, f"{DOCS}, n_chars long")
+    found = [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert sorted(found, key=str) == [1, 1, 1, 2, 3, None, None]
+
+
 def test_words_are_counted_between_ascii_spaces(spark):
     rows = documents(spark, [*ODD_TEXTS, "a b\x0bc"]).select(curriculum_mix.word_count("text").alias("n")).collect()
     assert [r.n for r in rows][:5] == [0, 0, 0, 1, 2] and rows[-1].n == 2
