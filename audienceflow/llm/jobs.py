@@ -2,7 +2,7 @@
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
 quality), ``conversations`` (conv_id, turn, role, text), ``embeddings`` (vec_id,
-embedding). Models learn from a fixed part of the documents, by id, so that the
+embedding), ``benchmark`` (text). Models learn from a fixed part of the documents, by id, so that the
 others measure them. Vocabulary files are read from the folder that TOKENIZER_DIR
 names.
 """
@@ -18,9 +18,11 @@ from audienceflow.llm import attention_lm, bpe_lexicon, curriculum_mix, shard_ri
 from audienceflow.llm.language_id import LanguageModel, language_of
 from audienceflow.llm.passage_quality import PassageModel, quality_of
 from audienceflow.llm.shingle_join import near_duplicates
+from audienceflow.llm.streamed_copies import CopyRegister
+from audienceflow.llm.target_resample import resample
 from audienceflow.llm.texts import id_fold, sample_per_label
 from audienceflow.llm.word_frequency import word_scores
-from audienceflow.plans.warehouse import materialize
+from audienceflow.plans.warehouse import materialize, scratch_root
 from audienceflow.sources.tables import read_input
 
 #: From this score on a document counts as good.
@@ -144,3 +146,17 @@ def document_likelihood(spark: SparkSession, folder: str, sample: int = 4000) ->
     return scores.join(word_scores(docs, training), "doc_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and the document that stays."""
+    register = CopyRegister(spark, f"{folder.rstrip('/')}/documents.parquet", scratch_root(spark, "copies"))
+    register.update()
+    return register.members().select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and a tenth of them drawn by it."""
+    return resample(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark"))
