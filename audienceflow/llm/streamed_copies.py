@@ -91,6 +91,8 @@ class CopyRegister:
 
         settings = {
             "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+            # Many small partitions would each reserve megabytes of disk for their logs.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.sql.shuffle.partitions": str(state_partitions or self.spark.sparkContext.defaultParallelism),
         }
         with _settings(self.spark, settings):
