@@ -110,8 +110,9 @@ class CopyRegister:
     def members(self) -> DataFrame:
         """One row per document: id, digest, keep_id, group_size and kept."""
         placed = self._placed(self.spark.read.parquet(self.path))
-        repeated = self.groups().where("rows > 1").withColumnRenamed("first", "keep")
         # A text without copies is its own group, so that only repeated digests take part in the join.
+        # They are written first: Spark can then split the rows of a very common digest over tasks.
+        repeated = materialize(self.groups().where("rows > 1").withColumnRenamed("first", "keep"))
         found = materialize(self._digested(placed).join(repeated, "digest", "left"))
         copies = found.where("rows > 1").select("digest", "first.file", "first.row")
         # Places are unique: however many copies a text has, its rows are spread evenly here.
