@@ -21,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole number with optional sign and surrounding spaces.
-WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *$"
+# A whole number with optional sign and surrounding spaces. \z is the very end; $ would allow a line break.
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 # An ISO calendar day, exactly four-two-two digits.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY = "decimal(18,2)"
 SECONDS_PER_DAY = 86400

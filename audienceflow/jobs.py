@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audienceflow.operators import dimensions, facts, profiles, quality, reporting, scoring
+from audienceflow.operators import attribution, dimensions, facts, identities, profiles, quality, reporting, scoring
 from audienceflow.operators.quartiles import approx_quartiles
 from audienceflow.operators.relational import not_in
 from audienceflow.plans.replay import Replay
@@ -152,6 +152,11 @@ def unseen_users_null_aware(spark: SparkSession, folder: str) -> DataFrame:
     return not_in(candidates, tables.known_consumers(spark, folder), "user_id")
 
 
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped to persons by shared phones and messaging accounts."""
+    return identities.customer_identities(tables.landing(spark, folder))
+
+
 # -- facts, ledger and grading ----------------------------------------------
 
 
@@ -244,6 +249,24 @@ def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.user_activity_span(_ledger(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month came back in later months."""
+    return reporting.customer_retention(_ledger(spark, folder))
+
+
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the last campaign its customer met before it."""
+    return attribution.campaign_attribution(tables.landing(spark, folder))
+
+
+def trailing_audience_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers each audience group reached in the last 30 days, from stored daily sketches."""
+    path = f"{scratch_root(spark, 'audience-reach')}/daily"
+    sketches = reporting.audience_sketches(insight_increment(spark, folder))
+    sketches.write.partitionBy("event_date").parquet(path)
+    return reporting.trailing_reach(spark.read.schema(sketches.schema).parquet(path))
+
+
 def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     ledger = _ledger(spark, folder)
     summary = _summary(spark, folder)

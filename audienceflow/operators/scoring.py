@@ -41,21 +41,13 @@ def horizon_filter(as_of: dt.date | Column, horizon_days: int = HORIZON_DAYS) ->
     return F.col("event_date") > start
 
 
-def summarize(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: event_count, total_amount, last_date, first_date, span_days.
-
-    ``ledger`` may carry pre-aggregated rows with ``n`` (rows) and ``amt``
-    (their spend); plain ledger rows count one each.
-    """
-    by = list(by)
-    cols = ledger.columns
-    n = F.sum("n") if "n" in cols else F.count(F.lit(1))
-    amt = F.sum("amt") if "amt" in cols else F.sum("amount")
+def summarize(ledger: DataFrame) -> DataFrame:
+    """Per group: event_count, total_amount, last_date, first_date, span_days."""
     return (
-        ledger.groupBy(*by, *K)
+        ledger.groupBy(*K)
         .agg(
-            n.cast("long").alias("event_count"),
-            amt.cast("decimal(28,2)").alias("total_amount"),
+            F.count(F.lit(1)).alias("event_count"),
+            F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
             F.max("event_date").alias("last_date"),
             F.min("event_date").alias("first_date"),
         )

@@ -10,8 +10,9 @@ time), every history here is derived in one pass from the run schedule:
 
 * a batch enters the ledger at its first successful run, so ledger rows are
   tagged with that run's sequence number and belong to every later run whose
-  horizon contains their day (a range join against the small run schedule,
-  after pre-aggregating rows per group, batch and day);
+  horizon contains their day. Rows are summed per group, batch and day first; a
+  group's daily totals then lie side by side, and the horizon slides over them
+  from run to run without copying them between tasks;
 * a brand id or customer is registered by the first batch, in run order, that
   brings it; later batches -- and replays, which see the same registry minus
   their own rows -- never add it again;
@@ -105,12 +106,6 @@ class Replay:
 
     # -- grading per run ----------------------------------------------------
 
-    def _runs_small(self) -> DataFrame:
-        # One row per successful run: small enough to broadcast into a range join.
-        return F.broadcast(
-            self.schedule.select("run_id", F.col("seq").alias("run_seq"), "as_of")
-        )
-
     def summary_history(self) -> DataFrame:
         """Activity summary per (run_id, K) over that run's ledger and horizon.
 
@@ -121,28 +116,38 @@ class Replay:
         return self._summary
 
     def _summary_plan(self) -> DataFrame:
-        pre = (
+        first_run = self.schedule.agg(F.min("as_of")).first()[0]  # one scalar from the small run log
+        daily = (
             self._ledger_by_seq()
-            .where(F.col("event_date").isNotNull())
-            .groupBy(*K, "seq", "event_date")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
-        )
-        runs = self._runs_small()
-        in_run = (F.col("seq") <= F.col("run_seq")) & (
-            F.col("event_date") > F.date_sub(F.col("as_of"), self.horizon_days)
+            .where(scoring.horizon_filter(first_run, self.horizon_days))
+            .groupBy(*K, "seq", F.col("event_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
         )
-        expanded = pre.join(runs, in_run)
-        return scoring.summarize(expanded, by=["run_id"])
+        # At most one element per batch and day, however many rows a group has.
+        groups = daily.groupBy(*K).agg(F.collect_list(F.struct("seq", "day", "n", "amount")).alias("days"))
+        start = F.date_sub("as_of", self.horizon_days).alias("start")
+        runs = self.schedule.agg(F.collect_list(F.struct("run_id", "seq", start)).alias("runs"))
+        inside = F.transform("runs", lambda run: F.struct(run["run_id"].alias("run_id"), F.filter(
+            "days", lambda day: (day["seq"] <= run["seq"]) & (day["day"] > run["start"])
+        ).alias("inside")))
+        per_run = groups.crossJoin(F.broadcast(runs)).select(*K, F.inline(inside)).where(F.size("inside") > 0)
+        amounts = F.filter("inside.amount", lambda amount: amount.isNotNull())
+        zero = F.lit(0).cast("decimal(28,2)")
+        total = F.aggregate(amounts, zero, lambda a, b: (a + b).cast("decimal(28,2)"))
+        return per_run.select(
+            "run_id", *K,
+            F.aggregate("inside.n", F.lit(0).cast("long"), lambda a, b: a + b).alias("event_count"),
+            F.when(F.size(amounts) > 0, total).alias("total_amount"),
+            F.array_max("inside.day").alias("last_date"), F.array_min("inside.day").alias("first_date"),
+        ).withColumn("span_days", F.datediff("last_date", "first_date"))
 
     def anchor_history(self) -> DataFrame:
         """The latest ledger day as each run saw it (no horizon)."""
-        per_seq = self._ledger_by_seq().groupBy("seq").agg(F.max("event_date").alias("d"))
-        runs = self._runs_small()
-        return (
-            runs.join(per_seq, F.col("seq") <= F.col("run_seq"), "left")
-            .groupBy("run_id")
-            .agg(F.max("d").alias("anchor_date"))
-        )
+        per_seq = self._ledger_by_seq().groupBy("seq").agg(F.max("event_date").alias("day"))
+        # One row per run and one for the backlog.
+        so_far = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        runs = self.schedule.select("run_id", "seq").join(per_seq, "seq", "full_outer")
+        return runs.withColumn("anchor_date", F.max("day").over(so_far)).where(F.col("run_id").isNotNull()).select("run_id", "anchor_date")
 
     def thresholds_history(self, summary: DataFrame | None = None) -> DataFrame:
         summary = self.summary_history() if summary is None else summary

@@ -587,3 +587,38 @@ select s.run_id, r.as_of, s.monetary_grade || '-' || s.recency_grade || '-' || s
 from scores_h s join runs_ok r using (run_id)
 group by all
 """
+
+CAMPAIGN_ATTRIBUTION = """
+with rows as (
+  select nullif(shoulv_userid, '') as user_id, nullif(order_id, '') as order_id, nullif(active_id, '') as campaign_id,
+         case when regexp_full_match(time, ' *[+-]?[0-9]+ *') then try_cast(trim(time) as bigint) end as ms,
+         try_cast(nullif(order_amount, '') as decimal(18,2)) as amount
+  from landing_events
+  where nullif(shoulv_userid, '') is not null
+    and coalesce(regexp_full_match(businesstype, ' *[+-]?[0-9]+ *') and try_cast(trim(businesstype) as integer) <> 0, false)),
+orders as (select user_id, order_id, min(ms) as ordered_ms, max(amount) as amount
+           from rows where order_id is not null group by all),
+contacts as (select user_id, ms, max(campaign_id) as campaign_id
+             from rows where campaign_id is not null and ms is not null group by all)
+select o.user_id, o.order_id, o.ordered_ms, o.amount, c.campaign_id, c.ms as contact_ms
+from orders o asof left join contacts c on o.user_id = c.user_id and o.ordered_ms >= c.ms
+"""
+
+CUSTOMER_RETENTION = _with(BASE_CTES) + """
+, active as (select distinct user_id, date_trunc('month', event_date)::date as active_month
+             from ledger where user_id is not null and event_date is not null),
+cohorts as (select user_id, min(active_month) as cohort_month from active group by user_id),
+sizes as (select cohort_month, count(*) as cohort_users from cohorts group by cohort_month)
+select cohort_month, active_month, cohort_users::bigint as cohort_users, count(*)::bigint as users,
+       count(*) / cohort_users::double as share
+from active join cohorts using (user_id) join sizes using (cohort_month)
+group by cohort_month, active_month, cohort_users
+"""
+
+#: Exact counts; the job's own are approximate.
+TRAILING_AUDIENCE_REACH = _with(BASE_CTES) + """
+, days as (select distinct event_date as day from insight where event_date is not null)
+select day as event_date, province, gender, platform_code, channel_code, count(distinct user_id)::bigint as users
+from days join insight on event_date <= day and event_date > day - 30
+group by all
+"""

@@ -25,17 +25,17 @@ def _one_column(spark, values, expr):
 
 
 def test_business_codes_keep_whole_nonzero_numbers_only(spark):
-    values = ["1", "-2", "0", "00", "1.5", "x", None, "", " 1", "\t1", "+3", "99999999999"]
+    values = ["1", "-2", "0", "00", "1.5", "x", None, "", " 1", "\t1", "+3", "99999999999", "1\n"]
     valid = _one_column(spark, values, is_valid_business)
-    assert valid == [True, True, False, False, False, False, False, False, True, False, True, False]
+    assert valid == [True, True, False, False, False, False, False, False, True, False, True, False, False]
     codes = _one_column(spark, values, business_code)
     assert codes[:4] == [1, -2, 0, 0] and codes[4] is None and codes[8] == 1
 
 
 def test_event_days_must_read_year_month_day(spark):
-    values = ["2024-06-15", "20240615", "2024-6-1", "2024-02-30", "2024-06-15T01", None, ""]
+    values = ["2024-06-15", "20240615", "2024-6-1", "2024-02-30", "2024-06-15T01", None, "", "2024-06-15\n"]
     got = _one_column(spark, values, iso_day)
-    assert got == [dt.date(2024, 6, 15), None, None, None, None, None, None]
+    assert got == [dt.date(2024, 6, 15), None, None, None, None, None, None, None]
 
 
 def test_amounts_round_half_up_and_default_missing_to_zero(spark):

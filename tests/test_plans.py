@@ -35,6 +35,14 @@ def test_horizon_filter_reaches_the_ledger_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(event_date), GreaterThan(event_date," in text
 
 
+def test_run_by_run_summaries_slide_over_daily_totals(spark, sf0001):
+    text = plan_text(jobs._replay(spark, sf0001)._summary_plan())
+    assert "GreaterThan(event_date," in text
+    # The run schedule meets each group once; no row is matched with a range of runs.
+    conditions = [line for line in text.splitlines() if "Join condition:" in line]
+    assert conditions and all(line.endswith("None") for line in conditions)
+
+
 def test_scan_reads_only_used_columns(spark, sf0001):
     text = plan_text(jobs.activity_summary(spark, sf0001))
     # The landing scan reads the five columns grading needs, not all 65.
