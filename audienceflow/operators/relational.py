@@ -53,3 +53,8 @@ def null_safe_equal(cols: Sequence[str], left: str = "l", right: str = "r") -> C
     for c in cols:
         cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
+
+
+def broadcast_if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Send a narrow table that is already written to every task, if it has at most ``most`` rows."""
+    return F.broadcast(rows) if rows.count() <= most else rows
