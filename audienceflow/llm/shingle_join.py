@@ -5,9 +5,10 @@ threshold; linked documents, directly or through others, form a component.
 
 1. Documents with equal sets form a class, and only its first document goes on.
 2. Sets of similar size are cut into the same parts, by hash. Linked sets
-   differ in at most so many shingles, and there are more parts than that, so
-   they agree in a whole part. Documents that agree in a part are candidates,
-   and the components of candidates are blocks.
+   differ in at most so many shingles, each of which spoils one part. So of the
+   parts with the most shingles, one more than can be spoiled, they agree in one.
+   Classes that agree in such a part are candidates, and the components of
+   candidates are blocks.
 3. Each block's sets, commonest shingle first, go into a prefix tree. A set
    walks the tree with the overlap of a shared prefix counted once, and leaves a
    branch when its remaining length can't reach the threshold. A block too
@@ -31,8 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from audienceflow.llm.components import components
 from audienceflow.llm.texts import mixed, slices, word_hashes
+from audienceflow.operators.components import components
+from audienceflow.operators.relational import broadcast_if_small
 from audienceflow.plans.warehouse import materialize
 
 #: Sizes of one group differ by this factor at most.
@@ -59,12 +61,14 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Keys of a set's parts: two different sets that link have a key in common.
+    """Keys of a set's largest parts: two different sets that link have a key in common.
 
     Sets that link differ in at most (sum of sizes) * (1 - t) / (1 + t)
-    shingles, each of which spoils one part. Parts of fewer than two shingles
-    would match by chance, so they count only in a set with so many of them
-    that it might agree with a linked set in no other part.
+    shingles, each of which spoils one part. Both sets take their parts in one
+    order, by number of shingles, then key. Before the first part that they share,
+    neither can have more parts than are spoiled, so one more is enough. Large parts
+    don't match by chance. There are about half as many parts again as needed, so
+    that parts with one shingle or none are left out.
     """
     size, step = len(shingles), float(np.log(GROWTH))
     if not size:
@@ -77,14 +81,13 @@ def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         differ = int(2 * most * apart)
         if not differ:
             continue  # only equal sets link
-        parts = 2 + differ + int(differ * (1 - threshold) * 5 / 4)
+        parts = 5 + int(differ * (1 + (1 - threshold) * 5 / 4) * 3 / 2)
         place = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, place, mixed(shingles))
         own = mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) + np.uint64(group))
-        thick = np.bincount(place, minlength=parts) >= 2
         spoiled = int(min(size + most, size + size / threshold) * apart)
-        keys.append(own[thick] if thick.sum() > spoiled else own)
+        keys.append(own[np.lexsort([own, -np.bincount(place, minlength=parts)])[: spoiled + 1]])
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
@@ -224,40 +227,55 @@ def near_duplicates(
     """
     threshold = Fraction(similarity)
 
-    @arrow_udf("n long, one long, two long, parts array<long>")
+    @arrow_udf("n long, one long, two long")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows, keys = [], []
-            for part in slices(texts):
-                for shingles in shingle_sets(part, words):
-                    once = mixed(shingles)
-                    rows.append((len(shingles), once.sum(dtype=np.uint64), mixed(once + np.uint64(1)).sum(dtype=np.uint64)))
-                    keys.append(part_keys(shingles, threshold))
-            ends = np.cumsum([0, *map(len, keys)])
+            rows = [_digest(shingles) for part in slices(texts) for shingles in shingle_sets(part, words)]
             columns = [np.array([r[i] for r in rows], np.uint64).view(np.int64) for i in range(3)]
-            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            yield pa.StructArray.from_arrays([*map(pa.array, columns), parts], ["n", "one", "two", "parts"])
+            yield pa.StructArray.from_arrays([*map(pa.array, columns)], ["n", "one", "two"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: set[int] = set()
+            for part in slices(batch.column(0)):
+                owners, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for shingles in shingle_sets(part, words):
+                    owner = int(_digest(shingles)[1])
+                    if owner not in seen:
+                        seen.add(owner)
+                        keys.append(part_keys(shingles, threshold))
+                        owners.append(np.full(len(keys[-1]), owner, np.uint64))
+                columns = [np.concatenate(keys), np.concatenate(owners).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["part", "owner"])
 
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketches = materialize(docs.select("id", sketch("text").alias("s")).select("id", "s.*"))
-    classes = materialize(
-        sketches.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("first"), F.min_by("parts", "id").alias("parts"))
-    )
-    keys = classes.select("first", F.explode("parts").alias("part"))
-    shared = keys.groupBy("part").agg(F.min("first").alias("least"), F.count("*").alias("sharing")).where("sharing > 1")
-    blocks = components(keys.join(shared.select("part", "least"), "part").where("first != least").select("first", "least"))
-    blocks = blocks.unionByName(blocks.select(F.col("root").alias("id"), "root").distinct())
+    classes = materialize(sketches.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("first")))
+    # Most keys belong to one class only. They are never stored: the few that
+    # classes share meet the keys again, which are cheap to make anew.
+    keys = docs.select("text").mapInArrow(cut, "part long, owner long")
+    shared = keys.groupBy("part").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least != most")
+    shared = broadcast_if_small(materialize(shared.select("part", "least")))
+    near = components(keys.join(shared, "part").where("owner != least").select("owner", "least"))
+    near = near.unionByName(near.select(F.col("root").alias("id"), "root").distinct())
+    blocks = materialize(classes.join(near, F.col("one") == F.col("id")).select(F.col("first").alias("id"), "root"))
     links = _join_blocks(docs, blocks, words, threshold, task_bytes)
     linked = components(links)
-    members = sketches.select("id", "n", "one", "two").join(classes.select("one", "two", "n", "first"), ["one", "two", "n"], "left")
+    members = sketches.select("id", "n", "one", "two").join(classes, ["one", "two", "n"], "left")
     return members.join(linked.select(F.col("id").alias("first"), "root"), "first", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("root", "first", "id").alias("component_id")
     )
 
 
+def _digest(shingles: np.ndarray) -> tuple[int, np.uint64, np.uint64]:
+    """Size and two hashes of a set."""
+    once = mixed(shingles)
+    return len(shingles), once.sum(dtype=np.uint64), mixed(once + np.uint64(1)).sum(dtype=np.uint64)
+
+
 def _join_blocks(docs: DataFrame, blocks: DataFrame, words: int, threshold: Fraction, task_bytes: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of every block."""
-    members = materialize(docs.join(blocks, "id").dropDuplicates(["id"]))
+    members = materialize(docs.join(broadcast_if_small(blocks), "id").dropDuplicates(["id"]))
     sizes = members.groupBy("root").agg(F.ceil(F.sum(F.octet_length("text")) / task_bytes).cast("int").alias("split"))
     own = F.pmod(F.xxhash64("id"), F.col("split")).cast("int")
     # Any two parts of a split block meet in one task.

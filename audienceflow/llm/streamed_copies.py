@@ -23,6 +23,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audienceflow.operators.relational import broadcast_if_small
 from audienceflow.plans.warehouse import materialize
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -114,7 +115,7 @@ class CopyRegister:
         # They are written first: Spark can then split the rows of a very common digest over tasks.
         repeated = materialize(self.groups().where("rows > 1").withColumnRenamed("first", "keep"))
         found = materialize(self._digested(placed).join(repeated, "digest", "left"))
-        copies = found.where("rows > 1").select("digest", "first.file", "first.row")
+        copies = broadcast_if_small(found.where("rows > 1").select("digest", "first.file", "first.row"), 100_000)
         # Places are unique: however many copies a text has, its rows are spread evenly here.
         texts = placed.join(copies, ["file", "row"]).select("digest", without_space("text").alias("bytes"), "id", "text", "file", "row")
         differ = materialize(

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from audienceflow.llm import (
     attention_lm, bpe_lexicon, chat_format, curriculum_mix, jobs, rare_digest, shard_ring, shingle_join, topk_search,
 )
-from audienceflow.llm.components import components
 from audienceflow.llm.language_id import LanguageModel, language_of
 from audienceflow.llm.passage_quality import PassageModel
 from audienceflow.llm.texts import WORD
 from audienceflow.llm.word_frequency import word_scores
+from audienceflow.operators.components import components
 
 ODD_TEXTS = [None, "", " \n", "a", "One two", "it's  we'll\n\n x \t", "<|endoftext|> hi<|endoftext|>", "日本 é 😀 ½²", "ha " * 3000, "x" * 5000]
 DOCS = "doc_id long, text string, lang string, source string"
@@ -190,6 +190,14 @@ def test_near_duplicates_match_brute_force(spark, words, similarity):
         assert {tuple(r) for r in found.collect()} == {(i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_unrelated_short_texts_are_no_candidates():
+    draw = np.random.default_rng(1)
+    for size in (9, 20, 60):
+        sets = [np.unique(draw.integers(0, 1 << 63, size).astype(np.uint64)) for _ in range(8000)]
+        keys = np.concatenate([np.unique(shingle_join.part_keys(s, Fraction("0.8"))) for s in sets])
+        assert np.unique(keys, return_counts=True)[1].max() <= (30 if size < 10 else 2)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(100, 90)}
