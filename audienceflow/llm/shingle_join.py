@@ -38,7 +38,7 @@ from audienceflow.operators.relational import broadcast_if_small
 from audienceflow.plans.warehouse import materialize
 
 #: Sizes of one group differ by this factor at most.
-GROWTH = 1.3
+GROWTH = 2.0
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -67,8 +67,8 @@ def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
     shingles, each of which spoils one part. Both sets take their parts in one
     order, by number of shingles, then key. Before the first part that they share,
     neither can have more parts than are spoiled, so one more is enough. Large parts
-    don't match by chance. There are about half as many parts again as needed, so
-    that parts with one shingle or none are left out.
+    don't match by chance. There are more parts than needed, so that parts with
+    one shingle or none are left out.
     """
     size, step = len(shingles), float(np.log(GROWTH))
     if not size:
@@ -81,7 +81,7 @@ def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         differ = int(2 * most * apart)
         if not differ:
             continue  # only equal sets link
-        parts = 5 + int(differ * (1 + (1 - threshold) * 5 / 4) * 3 / 2)
+        parts = 5 + differ * 27 // 20
         place = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, place, mixed(shingles))
@@ -251,12 +251,15 @@ def near_duplicates(
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sketches = materialize(docs.select("id", sketch("text").alias("s")).select("id", "s.*"))
     classes = materialize(sketches.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("first")))
-    # Most keys belong to one class only. They are never stored: the few that
-    # classes share meet the keys again, which are cheap to make anew.
+    # Most keys belong to one class only, and many of the others to two, which make a link.
+    # Keys are never stored: the few that more classes share meet them again, made anew.
     keys = docs.select("text").mapInArrow(cut, "part long, owner long")
-    shared = keys.groupBy("part").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least != most")
-    shared = broadcast_if_small(materialize(shared.select("part", "least")))
-    near = components(keys.join(shared, "part").where("owner != least").select("owner", "least"))
+    shared = materialize(keys.groupBy("part").agg(
+        F.min("owner").alias("least"), F.max("owner").alias("owner"), F.count("*").alias("rows")
+    ).where("least != owner"))
+    often = broadcast_if_small(shared.where("rows > 2").select("part", "least"))
+    near = keys.join(often, "part").select("owner", "least").unionByName(shared.select("owner", "least"))
+    near = components(near)
     near = near.unionByName(near.select(F.col("root").alias("id"), "root").distinct())
     blocks = materialize(classes.join(near, F.col("one") == F.col("id")).select(F.col("first").alias("id"), "root"))
     links = _join_blocks(docs, blocks, words, threshold, task_bytes)
