@@ -158,13 +158,14 @@ class Inventory:
         return cls(counts)
 
     def follows(self, pairs: DataFrame) -> tuple[np.ndarray, ...]:
-        """Pair counts by row before, row after and class after: at most entries * (entries + classes) sums."""
+        """Pair counts by row before, row after and class after: at most entries * (entries + classes) sums of 10 bytes."""
         spark = pairs.sparkSession
         rows = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(self.entry)), "row": self.entry, "class": self.target}))
         before = F.broadcast(rows.select(F.col("id").alias("before"), F.col("row").alias("first")))
         after = F.broadcast(rows.select(F.col("id").alias("after"), F.col("row").alias("second"), "class"))
-        sums = pairs.join(before, "before").join(after, "after").groupBy("first", "second", "class").agg(F.sum("n").alias("n")).toPandas()
-        return tuple(sums[column].to_numpy(np.int64) for column in ("first", "second", "class", "n"))
+        sums = pairs.join(before, "before").join(after, "after").groupBy("first", "second", "class").agg(F.sum("n").alias("n"))
+        small = sums.select(*[F.col(c).cast("short") for c in ("first", "second", "class")], F.col("n").cast("float")).toArrow()
+        return tuple(column.to_numpy().astype(np.int64) for column in small.columns)
 
 
 class AttentionModel:
