@@ -39,6 +39,8 @@ from audienceflow.plans.warehouse import materialize
 
 #: Sizes of one group differ by this factor at most.
 GROWTH = 2.0
+#: Bytes of text cut into shingles at a time. Arrays of this size go back to the system when freed.
+PIECE = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -230,14 +232,14 @@ def near_duplicates(
     @arrow_udf("n long, one long, two long")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = [_digest(shingles) for part in slices(texts) for shingles in shingle_sets(part, words)]
+            rows = [_digest(shingles) for part in slices(texts, PIECE) for shingles in shingle_sets(part, words)]
             columns = [np.array([r[i] for r in rows], np.uint64).view(np.int64) for i in range(3)]
             yield pa.StructArray.from_arrays([*map(pa.array, columns)], ["n", "one", "two"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), PIECE):
                 owners, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for shingles in shingle_sets(part, words):
                     owner = int(_digest(shingles)[1])
@@ -288,7 +290,7 @@ def _join_blocks(docs: DataFrame, blocks: DataFrame, words: int, threshold: Frac
 
     def join(group: pa.Table) -> pa.Table:
         ids = group["id"].to_numpy()
-        sets = [s for part in slices(group["text"].combine_chunks()) for s in shingle_sets(part, words)]
+        sets = [s for part in slices(group["text"].combine_chunks(), PIECE) for s in shingle_sets(part, words)]
         heads = similar_groups(sets, threshold)
         linked = [(a, b) for a, b in enumerate(heads) if a != b]
         return pa.table({"a": pa.array([ids[a] for a, _ in linked], pa.int64()), "b": pa.array([ids[b] for _, b in linked], pa.int64())})
