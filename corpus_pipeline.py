@@ -28,7 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language, and fill in languages that are missing."""
-    found = docs.withColumn("_found", language_of("text", jobs.fit_languages(docs)))
+    # Exploded from an array of one, the result is used twice but worked out once.
+    found = docs.select("*", F.explode(F.array(language_of("text", jobs.fit_languages(docs)))).alias("_found"))
     found = found.where(F.col("_found.lang") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
 
