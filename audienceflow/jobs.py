@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audienceflow.operators import attribution, dimensions, facts, identities, profiles, quality, reporting, scoring
+from audienceflow.functions.quartile_aggregate import register_quartiles
+from audienceflow.operators import affinity, attribution, dimensions, facts, forecast, identities, profiles, quality, reporting, scoring
 from audienceflow.operators.quartiles import approx_quartiles
 from audienceflow.operators.relational import not_in
 from audienceflow.plans.replay import Replay
@@ -147,6 +148,11 @@ def consumer_variants(spark: SparkSession, folder: str, with_date: bool = False)
     return dimensions.consumer_variants(_typed(spark, folder), tables.known_consumers(spark, folder), with_date)
 
 
+def consumer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each customer's attributes changed from batch to batch."""
+    return dimensions.consumer_versions(_typed(spark, folder))
+
+
 def unseen_users_null_aware(spark: SparkSession, folder: str) -> DataFrame:
     candidates = _typed(spark, folder).select("user_id").distinct()
     return not_in(candidates, tables.known_consumers(spark, folder), "user_id")
@@ -267,6 +273,32 @@ def trailing_audience_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.trailing_reach(spark.read.schema(sketches.schema).parquet(path))
 
 
+def brand_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which brands share more customers than chance would give?"""
+    return affinity.brand_affinity(_valid(spark, folder))
+
+
+def brand_order_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical order amounts per brand, in whole units, by the quartiles that SQL text can call."""
+    register_quartiles(spark)
+    orders = _valid(spark, folder).where("brand_id IS NOT NULL AND amount <> 0")
+    return spark.sql(
+        """
+        WITH units AS (
+          SELECT brand_id, CAST(amount AS BIGINT) AS units, count(*) AS copies FROM {orders} GROUP BY ALL),
+        counted AS (SELECT *, sum(copies) OVER (PARTITION BY brand_id) AS amounts FROM units),
+        found AS (SELECT brand_id, amounts, quartiles(units, copies) AS q FROM counted GROUP BY brand_id, amounts)
+        SELECT brand_id, amounts, q[0] AS q1, q[1] AS median, q[2] AS q3 FROM found
+        """,
+        orders=orders,
+    )
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and actual spend of every customer in the last 30 days of the run log."""
+    return forecast.value_forecast(_ledger(spark, folder), _as_of(spark, folder))
+
+
 def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     ledger = _ledger(spark, folder)
     summary = _summary(spark, folder)

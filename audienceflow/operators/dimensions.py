@@ -16,7 +16,7 @@ rows) and the join then sees one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audienceflow.operators.relational import unseen_keys
@@ -77,6 +77,22 @@ def consumer_variants(typed: DataFrame, registry: DataFrame, with_date: bool = F
     return unseen_keys(rows, registry.select("user_id"), "user_id").select(*cols)
 
 
+def consumer_versions(typed: DataFrame) -> DataFrame:
+    """Every version of a customer's attributes, with the batches from and until which it held.
+
+    A batch's attributes are those of ``consumer_profiles``; one that is missing
+    keeps its earlier value. Windows hold one row per customer and batch.
+    """
+    batches = Window.partitionBy("user_id").orderBy("batch_id")
+    known = consumer_profiles(typed, ("batch_id",)).select(
+        "user_id", "batch_id", F.struct(*[F.last(c, ignorenulls=True).over(batches).alias(c) for c in CONSUMER_ATTRIBUTES]).alias("now")
+    )
+    changed = known.withColumn("before", F.lag("now").over(batches)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return changed.select(
+        "user_id", F.col("batch_id").alias("from_batch"), F.lead("batch_id").over(batches).alias("to_batch"), "now.*"
+    )
+
+
 def registry(initial: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The registry after the runs: initial ids plus every id the history holds.
 

@@ -622,3 +622,47 @@ select day as event_date, province, gender, platform_code, channel_code, count(d
 from days join insight on event_date <= day and event_date > day - 30
 group by all
 """
+
+CONSUMER_VERSIONS = _with(BASE_CTES) + """,
+per_batch as (
+  select user_id, batch_id, max(created_date) as created_date, max(city) as city, max(phone) as phone,
+    max(province) as province, max(source_type) as source_type, max(country) as country,
+    max(birth_date) as birth_date, max(gender) as gender
+  from typed where user_id is not null group by all),
+filled as (
+  select n.user_id, n.batch_id,
+    arg_max(e.created_date, e.batch_id) as created_date, arg_max(e.city, e.batch_id) as city,
+    arg_max(e.phone, e.batch_id) as phone, arg_max(e.province, e.batch_id) as province,
+    arg_max(e.source_type, e.batch_id) as source_type, arg_max(e.country, e.batch_id) as country,
+    arg_max(e.birth_date, e.batch_id) as birth_date, arg_max(e.gender, e.batch_id) as gender
+  from per_batch n join per_batch e on e.user_id = n.user_id and e.batch_id <= n.batch_id group by all),
+numbered as (select *, row_number() over (partition by user_id order by batch_id) as i from filled),
+starts as (
+  select n.* from numbered n left join numbered p on p.user_id = n.user_id and p.i = n.i - 1
+  where p.user_id is null
+    or (n.created_date, n.city, n.phone, n.province, n.source_type, n.country, n.birth_date, n.gender)
+       is distinct from
+       (p.created_date, p.city, p.phone, p.province, p.source_type, p.country, p.birth_date, p.gender))
+select user_id, batch_id as from_batch,
+  (select min(l.batch_id) from starts l where l.user_id = s.user_id and l.batch_id > s.batch_id) as to_batch,
+  created_date, city, phone, province, source_type, country, birth_date, gender
+from starts s
+"""
+
+BRAND_AFFINITY = _with(BASE_CTES) + """,
+members as (select distinct user_id, brand_id from valid where user_id is not null and brand_id is not null),
+reach as (select brand_id, count(*) as users from members group by brand_id)
+select a.brand_id as brand_a, b.brand_id as brand_b, count(*)::bigint as users,
+  max(ra.users)::bigint as users_a, max(rb.users)::bigint as users_b,
+  count(*)::double * (select count(distinct user_id) from members) / (max(ra.users)::double * max(rb.users)) as lift
+from members a join members b on a.user_id = b.user_id and a.brand_id < b.brand_id
+join reach ra on ra.brand_id = a.brand_id join reach rb on rb.brand_id = b.brand_id
+group by a.brand_id, b.brand_id
+"""
+
+ORDER_UNITS = "(select brand_id, trunc(amount)::bigint as v from valid where brand_id is not null and amount <> 0)"
+BRAND_ORDER_QUARTILES = _with(BASE_CTES) + f"""
+select brand_id, amounts, q1, median, q3
+from ({quartiles_of(ORDER_UNITS, "brand_id")}) q
+join (select brand_id, count(*)::bigint as amounts from {ORDER_UNITS} group by brand_id) n using (brand_id)
+"""
