@@ -18,6 +18,11 @@ rebuilt after the batch's increment and history are written.
 
 Reads pass an explicit schema, so empty or missing tables read as empty frames.
 Folders of superseded runs stay for audits; a retention job may drop them.
+
+A rewritten warehouse (``plans.upkeep``) holds all batches up to then in one merged
+run, stored under ``<table>-by-day/run=<R>/event_date=<D>/`` with the batch in a
+column. Later runs write and publish folders of their own as before, and a batch
+that is run again no longer counts in the merged run.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +93,11 @@ SIDE_TABLES = {
     "batch_commits": (COMMITS, False, False),
 }
 
+# Names of merged runs begin with this, those of other runs with "r".
+MERGED = "merged-"
+# A merged day gets one file for every so many bytes.
+DAY_FILE_BYTES = 256 * 1024 * 1024
+
 # Copies of the state that existed before the first batch.
 INITIAL = {
     "known_brands": "brand_id string",
@@ -153,7 +164,7 @@ class Warehouse:
         return [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
 
     def has_batch(self, table: str, batch_id: int) -> bool:
-        """True when any run, finished or not, wrote this batch's rows of the table."""
+        """True when a run of the batch alone, finished or not, wrote rows of the table."""
         return bool(self._existing([self.path(table, batch_id)]))
 
     # -- runs -----------------------------------------------------------------
@@ -163,17 +174,21 @@ class Warehouse:
         """A name for the folders of one run."""
         return f"r{uuid.uuid4().hex}"
 
-    def _newest_commits(self) -> DataFrame:
-        newest = F.max_by(F.struct("run", "latest_day"), "committed_at").alias("c")
+    @classmethod
+    def new_merged_run(cls) -> str:
+        return f"{MERGED}{cls.new_run()}"
+
+    def newest_commits(self) -> DataFrame:
+        newest = F.max_by(F.struct("run", "latest_day", "run_as_of"), "committed_at").alias("c")
         return self.read("batch_commits").groupBy("batch_id").agg(newest).select("batch_id", "c.*")
 
     def published(self) -> dict[int, str]:
         """The run that counts for each batch (one entry per night)."""
-        return {row["batch_id"]: row["run"] for row in self._newest_commits().collect()}
+        return {row["batch_id"]: row["run"] for row in self.newest_commits().collect()}
 
     def latest_day(self, without: int) -> dt.date | None:
         """The latest ledger day of all batches but one, from their commits."""
-        return self._newest_commits().where(F.col("batch_id") != without).agg(F.max("latest_day")).first()[0]
+        return self.newest_commits().where(F.col("batch_id") != without).agg(F.max("latest_day")).first()[0]
 
     def commit(self, commits: DataFrame) -> None:
         """Publish finished runs: rows of batch_id, run, latest_day and run_as_of."""
@@ -191,16 +206,47 @@ class Warehouse:
 
     def read(self, table: str, runs: Mapping[int, str] | None = None) -> DataFrame:
         """A table as published, or of the given run per batch; only their folders are listed."""
+        return self._read(table, runs, [])
+
+    def located(self, table: str) -> DataFrame:
+        """The published rows of a table, with the file that holds each and its place there."""
+        return self._read(table, None, [
+            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"),
+            F.col("_metadata.row_index").alias("_row"),
+        ])
+
+    def _read(self, table: str, runs: Mapping[int, str] | None, places: list[Column]) -> DataFrame:
         schema = _schema(self.spark, self.full_schema(table))
+        reader, merged = self.spark.read.schema(schema), {}
         if table in TABLES and TABLES[table][1]:
             runs = self.published() if runs is None else runs
-            paths = self._existing([self.path(table, batch, run) for batch, run in runs.items()])
+            if TABLES[table][2]:
+                for batch, run in runs.items():
+                    if run.startswith(MERGED):
+                        merged.setdefault(run, []).append(batch)
+            paths = self._existing([self.path(table, batch, run) for batch, run in runs.items() if run not in merged])
         else:
             paths = self._existing([self.path(table)])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        found = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths)
-        return found.select(*schema.names)
+        found = [reader.option("basePath", self.path(table)).parquet(*paths).select(*schema.names, *places)] if paths else []
+        for run, batches in merged.items():
+            if folder := self._existing([self._merged_path(table, run)]):
+                rows = self.spark.read.schema(schema).parquet(*folder)
+                found.append(rows.where(F.col("batch_id").isin(batches)).select(*schema.names, *places))
+        if found:
+            return reduce(DataFrame.unionByName, found)
+        empty = self.spark.createDataFrame([], schema)
+        kinds = {"_file": "string", "_bytes": "bigint", "_row": "bigint"} if places else {}
+        return empty.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()])
+
+    def _merged_path(self, table: str, run: str) -> str:
+        return f"{self.root}/{table}-by-day/run={run}"
+
+    def day_files(self, table: str) -> DataFrame:
+        """event_date, row_count, files and bytes of the published rows; only file footers and batches are read."""
+        files = self.located(table).groupBy("event_date", "_file", "_bytes").agg(F.count(F.lit(1)).alias("n"))
+        return files.groupBy("event_date").agg(
+            F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("files"), F.sum("_bytes").alias("bytes")
+        )
 
     def rows_per_run(self, table: str, job: str) -> DataFrame:
         """run, n: the rows that each run of one job wrote; their names begin with the job's."""
@@ -255,6 +301,25 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def write_days(self, table: str, run: str, located: DataFrame, days: DataFrame) -> None:
+        """Write rows of many batches as one merged run with few files per event day.
+
+        ``located`` comes from another warehouse's ``located``, ``days`` from its
+        ``day_files``. A row's place in its file decides which file of a large day it
+        goes to, so a task that runs again deals its rows alike.
+        """
+        wanted = days.select(
+            F.col("event_date").alias("_day"), (F.lit(1) + F.floor(F.col("bytes") / DAY_FILE_BYTES)).alias("_files")
+        )
+        dealt = located.join(F.broadcast(wanted), F.col("event_date").eqNullSafe(F.col("_day")))
+        part = F.pmod(F.xxhash64("_file", "_row"), F.col("_files")).alias("_part")
+        (
+            dealt.select(*self._columns(table), "batch_id", part)
+            .repartition("event_date", "_part").drop("_part")
+            .sortWithinPartitions("event_date", "batch_id")
+            .write.partitionBy("event_date").parquet(self._merged_path(table, run))
+        )
+
     def initialise(self, known_brands: DataFrame, known_consumers: DataFrame, backlog: DataFrame) -> None:
         """The state before the first batch: initial registries and ledger backlog."""
         known_brands.select("brand_id").write.mode("overwrite").parquet(self.path("known_brands"))
