@@ -168,6 +168,25 @@ class Inventory:
         return tuple(column.to_numpy().astype(np.int64) for column in small.columns)
 
 
+def times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every row of all windows times a matrix, as one product."""
+    return (x.reshape(-1, x.shape[2]) @ matrix).reshape(*x.shape[:2], -1)
+
+
+def row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which stays: a product is faster than many short sums."""
+    return times(x, np.ones((x.shape[2], 1), x.dtype))
+
+
+def shares(x: np.ndarray) -> None:
+    """Turn log weights into shares of one along the last axis, in place."""
+    # Beyond this weight exp would overflow; most rows stay far below it.
+    if x.max() > 60:
+        x -= x.max(2, keepdims=True)
+    np.exp(x, out=x)
+    x /= np.maximum(row_sums(x), np.float32(1e-30))
+
+
 class AttentionModel:
     def __init__(self, weights: dict[str, np.ndarray], inventory: Inventory):
         self.weights, self.entry, self.target, self.inside = weights, inventory.entry, inventory.target, inventory.inside
@@ -271,15 +290,22 @@ class AttentionModel:
 
     def _attend(self, rows: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        x = w["e"][rows]
-        late = x[:, CONTEXT:]
-        q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
+        x = w["e"].take(rows, 0)
+        late = np.ascontiguousarray(x[:, CONTEXT:])
+        q, k, v = times(late, w["q"]), times(x, w["k"]), times(x, w["v"])
         distance = np.arange(CONTEXT, CONTEXT + SPAN)[:, None] - np.arange(CONTEXT + SPAN)
-        a = q @ k.transpose(0, 2, 1) * np.float32(x.shape[2] ** -0.5) + np.where(distance >= 0, w["far"][distance], np.float32(-1e9))
-        a = np.exp(a - a.max(2, keepdims=True))
-        a /= a.sum(2, keepdims=True)
-        h = np.tanh(late @ w["r"] + a @ v + w["b"])
-        return {"x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": h, "distance": distance, "logits": h @ w["u"] + w["c"] + w["g"][rows[:, CONTEXT:]]}
+        a = q @ k.transpose(0, 2, 1)
+        a *= np.float32(x.shape[2] ** -0.5)
+        a += np.where(distance >= 0, w["far"][distance], np.float32(-1e9))
+        shares(a)
+        h = times(late, w["r"])
+        h += a @ v
+        h += w["b"]
+        np.tanh(h, out=h)
+        logits = times(h, w["u"])
+        logits += w["c"]
+        logits += w["g"].take(rows[:, CONTEXT:], 0)
+        return {"x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": h, "distance": distance, "logits": logits}
 
     def log_probabilities(self, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Natural logs for every target of every window."""
@@ -287,24 +313,26 @@ class AttentionModel:
         own = np.take_along_axis(logits, self.target[ids][:, :, None], 2)[:, :, 0]
         before, entry = rows[:, CONTEXT:], self.entry[ids]
         within = np.where(entry > 0, self.after[before, entry], self.inside[ids] + self.unseen[before, self.target[ids]])
-        return own - np.log(np.exp(logits).sum(2)) + within
+        return own - np.log(row_sums(np.exp(logits, out=logits))[:, :, 0]) + within
 
     def gradients(self, rows: np.ndarray, ids: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean negative log probability of the scored classes."""
         w, f = self.weights, self._attend(rows)
-        x, late, a, h = f["x"], f["late"], f["a"], f["h"]
-        p = np.exp(f["logits"] - f["logits"].max(2, keepdims=True))
-        p /= p.sum(2, keepdims=True)
-        np.put_along_axis(p, self.target[ids][:, :, None], np.take_along_axis(p, self.target[ids][:, :, None], 2) - 1, 2)
-        p *= (scored / scored.sum())[:, :, None].astype(np.float32)
+        x, late, a, h, p = f["x"], f["late"], f["a"], f["h"], f["logits"]
+        shares(p)
         flat = lambda y: y.reshape(-1, y.shape[-1])
-        dz = (p @ w["u"].T) * (1 - h * h)
-        da = dz @ f["v"].transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(2, keepdims=True))
+        flat(p)[np.arange(ids.size), self.target[ids].ravel()] -= 1
+        p *= (scored / scored.sum())[:, :, None].astype(np.float32)
+        dz = times(p, w["u"].T)
+        dz *= 1 - h * h
+        ds = dz @ f["v"].transpose(0, 2, 1)
+        ds -= row_sums(ds * a)
+        ds *= a
         scale = np.float32(x.shape[2] ** -0.5)
         dq, dk, dv = ds @ f["k"] * scale, ds.transpose(0, 2, 1) @ f["q"] * scale, a.transpose(0, 2, 1) @ dz
-        dx = dk @ w["k"].T + dv @ w["v"].T
-        dx[:, CONTEXT:] += dz @ w["r"].T + dq @ w["q"].T
+        dx = times(dk, w["k"].T)
+        dx += times(dv, w["v"].T)
+        dx[:, CONTEXT:] += times(dz, w["r"].T) + times(dq, w["q"].T)
         width = x.shape[2]
         places = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
         de = np.bincount(places, dx.ravel(), w["e"].size).reshape(w["e"].shape).astype(np.float32)
