@@ -168,14 +168,14 @@ class Inventory:
         return tuple(column.to_numpy().astype(np.int64) for column in small.columns)
 
 
-def times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def project(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Every row of all windows times a matrix, as one product."""
     return (x.reshape(-1, x.shape[2]) @ matrix).reshape(*x.shape[:2], -1)
 
 
 def row_sums(x: np.ndarray) -> np.ndarray:
     """Sums along the last axis, which stays: a product is faster than many short sums."""
-    return times(x, np.ones((x.shape[2], 1), x.dtype))
+    return project(x, np.ones((x.shape[2], 1), x.dtype))
 
 
 def shares(x: np.ndarray) -> None:
@@ -212,14 +212,16 @@ class AttentionModel:
         # Within a class, the subword before decides: what followed it in the corpus, and else frequency.
         own, target = np.exp(inventory.inside), inventory.target
         first, second, group, times = follows
-        pairs = np.bincount(first * entries + second, times, entries**2).reshape(entries, entries)
         in_class = np.bincount(first * classes + group, times, entries * classes).reshape(entries, classes)
         # Subwords without a row share, by frequency, what was counted for all of them in their class.
         rarer = np.bincount(target[inventory.entry == 0], own[inventory.entry == 0], classes)
         others = np.bincount((first * classes + group)[second == 0], times[second == 0], entries * classes).reshape(entries, classes)
         model.unseen = np.log((others / np.where(rarer > 0, rarer, 1) + PRIOR) / (in_class + PRIOR)).astype(np.float32)
         model.after = np.zeros((entries, entries), np.float32)
-        model.after[:, 1 : len(known) + 1] = np.log((pairs[:, 1 : len(known) + 1] + PRIOR * own[known]) / (in_class[:, target[known]] + PRIOR))
+        np.add.at(model.after, (first[second > 0], second[second > 0]), times[second > 0].astype(np.float32))
+        for few in np.array_split(np.arange(entries), 16):  # the whole table at once would need many times its size
+            seen = model.after[few, 1 : len(known) + 1]
+            model.after[few, 1 : len(known) + 1] = np.log((seen + PRIOR * own[known]) / (in_class[few][:, target[known]] + PRIOR))
         # Classes start from the same counts; attention learns what they miss.
         share = np.exp(w["c"])
         w["g"] = np.log((in_class + PRIOR * share) / (in_class.sum(1, keepdims=True) + PRIOR)).astype(np.float32)
@@ -292,17 +294,17 @@ class AttentionModel:
         w = self.weights
         x = w["e"].take(rows, 0)
         late = np.ascontiguousarray(x[:, CONTEXT:])
-        q, k, v = times(late, w["q"]), times(x, w["k"]), times(x, w["v"])
+        q, k, v = project(late, w["q"]), project(x, w["k"]), project(x, w["v"])
         distance = np.arange(CONTEXT, CONTEXT + SPAN)[:, None] - np.arange(CONTEXT + SPAN)
         a = q @ k.transpose(0, 2, 1)
         a *= np.float32(x.shape[2] ** -0.5)
         a += np.where(distance >= 0, w["far"][distance], np.float32(-1e9))
         shares(a)
-        h = times(late, w["r"])
+        h = project(late, w["r"])
         h += a @ v
         h += w["b"]
         np.tanh(h, out=h)
-        logits = times(h, w["u"])
+        logits = project(h, w["u"])
         logits += w["c"]
         logits += w["g"].take(rows[:, CONTEXT:], 0)
         return {"x": x, "late": late, "q": q, "k": k, "v": v, "a": a, "h": h, "distance": distance, "logits": logits}
@@ -323,16 +325,16 @@ class AttentionModel:
         flat = lambda y: y.reshape(-1, y.shape[-1])
         flat(p)[np.arange(ids.size), self.target[ids].ravel()] -= 1
         p *= (scored / scored.sum())[:, :, None].astype(np.float32)
-        dz = times(p, w["u"].T)
+        dz = project(p, w["u"].T)
         dz *= 1 - h * h
         ds = dz @ f["v"].transpose(0, 2, 1)
         ds -= row_sums(ds * a)
         ds *= a
         scale = np.float32(x.shape[2] ** -0.5)
         dq, dk, dv = ds @ f["k"] * scale, ds.transpose(0, 2, 1) @ f["q"] * scale, a.transpose(0, 2, 1) @ dz
-        dx = times(dk, w["k"].T)
-        dx += times(dv, w["v"].T)
-        dx[:, CONTEXT:] += times(dz, w["r"].T) + times(dq, w["q"].T)
+        dx = project(dk, w["k"].T)
+        dx += project(dv, w["v"].T)
+        dx[:, CONTEXT:] += project(dz, w["r"].T) + project(dq, w["q"].T)
         width = x.shape[2]
         places = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
         de = np.bincount(places, dx.ravel(), w["e"].size).reshape(w["e"].shape).astype(np.float32)
