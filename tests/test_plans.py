@@ -63,3 +63,8 @@ def test_bucketed_quartiles_never_sort_all_values_in_one_partition(spark, sf0001
     over_values = [w for w in windows if "v#" in w.split("windowspecdefinition(")[1].split("ASC")[0]]
     assert over_values
     assert all("windowspecdefinition(bucket#" in w for w in over_values)
+
+
+def test_grade_transitions_never_shuffle_activity_groups_per_run(spark, sf0001):
+    shuffles = [line for line in plan_text(jobs.grade_transitions(spark, sf0001)).splitlines() if "hashpartitioning(" in line]
+    assert not [line for line in shuffles if "user_id#" in line]
