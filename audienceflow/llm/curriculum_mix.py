@@ -68,8 +68,8 @@ def mix(
     source_size, target, taken (words, repeats counted), positions (0 to 1, one
     for each copy) and position, the first of them; both are null if nothing is taken.
     The copy in which a source meets its target counts up to the last word due.
-    Sources alternate between rising and falling weight: a weight w runs from
-    w * (1 + slope) to w * (1 - slope), or the other way round.
+    Sources in code-point order, null last, alternate between falling and rising
+    weight: a weight w runs from w * (1 + slope) to w * (1 - slope), or the other way round.
 
     A queue can hold a third of all rows, so no window spans one: rows are
     summed by source and hash bucket first, and only a bucket is sorted.
@@ -80,8 +80,9 @@ def mix(
     docs = docs.withColumns({"_spread": spread, "_bucket": bucket})
     starts = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(starts), F.lit(0)))
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     sums = sums.join(
-        targets.withColumn("_falls", F.pmod(F.xxhash64("source"), F.lit(2)) == 0).withColumnRenamed("source", "_name"),
+        targets.withColumn("_falls", turn % 2 == 1).withColumnRenamed("source", "_name"),
         F.col("source").eqNullSafe(F.col("_name")),
     ).select(F.col("source").alias("_source"), F.col("_bucket").alias("_slot"), "_before", "_falls", "source_size", "target")
     queue = Window.partitionBy("source", "_bucket").orderBy("_spread", key, "size").rowsBetween(Window.unboundedPreceding, -1)

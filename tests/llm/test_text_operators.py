@@ -328,3 +328,11 @@ def test_pipeline_handles_odd_tables(spark, odd):
         result = stage(spark, docs, odd)
         assert result.columns == docs.columns
         assert stage(spark, docs.limit(0), odd).count() == 0
+
+
+def test_sources_take_turns_in_falling_and_rising_weight(spark):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "substr('abcdef', CAST(id % 6 AS INT) + 1, 1) AS source", "10L AS size")
+    mixed = curriculum_mix.mix(docs, curriculum_mix.source_targets(docs, weights=(1,)))
+    means = [r[1] for r in mixed.groupBy("source").agg(F.avg("position")).orderBy("source").collect()]
+    # A source whose weight falls comes early in training, one whose weight rises late.
+    assert [m < 0.5 for m in means] == [True, False] * 3
