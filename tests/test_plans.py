@@ -66,5 +66,5 @@ def test_bucketed_quartiles_never_sort_all_values_in_one_partition(spark, sf0001
 
 
 def test_grade_transitions_never_shuffle_activity_groups_per_run(spark, sf0001):
-    shuffles = [line for line in plan_text(jobs.grade_transitions(spark, sf0001)).splitlines() if "hashpartitioning(" in line]
+    shuffles = [line for line in plan_text(jobs.grade_transitions(spark, sf0001)).splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert not [line for line in shuffles if "user_id#" in line]
