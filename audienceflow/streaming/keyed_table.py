@@ -77,10 +77,12 @@ class KeyedTable:
             merged = kept.unionByName(changes)
         else:
             merged = merge(existing, changes).withColumn(BUCKET, self.bucket_of())
-        # Materialise before overwriting the buckets it was read from.
+        # Materialise before overwriting the buckets it was read from. Rows of a bucket go to
+        # one writer, or every task would leave a small file in every bucket.
         merged = materialize(merged)
         (
             merged.select(*self.schema.fieldNames(), BUCKET)
+            .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
