@@ -7,8 +7,10 @@ threshold; linked documents, directly or through others, form a component.
 2. Sets of similar size are cut into the same parts, by hash. Linked sets
    differ in at most so many shingles, each of which spoils one part. So of the
    parts with the most shingles, one more than can be spoiled, they agree in one.
-   Classes that agree in such a part are candidates, and the components of
-   candidates are blocks.
+   Of the classes that agree in such a part, those whose outlines (shingles
+   counted by hash) are close enough are candidates, and the components of
+   candidates are blocks. Without outlines, texts that share a phrase or two would
+   chain ever more documents of a growing corpus into one block.
 3. Each block's sets, commonest shingle first, go into a prefix tree. A set
    walks the tree with the overlap of a shared prefix counted once, and leaves a
    branch when its remaining length can't reach the threshold. A block too
@@ -41,6 +43,10 @@ from audienceflow.plans.warehouse import materialize
 GROWTH = 2.0
 #: Bytes of text cut into shingles at a time. Arrays of this size go back to the system when freed.
 PIECE = 1 << 18
+#: Counts in a set's outline, one byte each.
+OUTLINE = 256
+#: Rows of outlines compared in one call, and the most that one part may bring there.
+ROWS = 20_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -93,6 +99,28 @@ def part_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles have each last byte, up to 255. Outlines differ by no more than their sets do."""
+    return np.minimum(np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE), 255).astype(np.uint8).tobytes()
+
+
+def close_outlines(outlines: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which can be similar, directly or through others, by their outlines."""
+    top, bottom = threshold.numerator, threshold.denominator
+    left, links = np.arange(len(sizes)), []
+    while len(left) > 1:
+        found, left = [left[0]], left[1:]
+        while found and len(left):
+            one = found.pop()
+            others = outlines[left]
+            apart = (np.maximum(others, outlines[one]) - np.minimum(others, outlines[one])).sum(1, dtype=np.int64)
+            close = (bottom + top) * apart <= (bottom - top) * (sizes[left] + sizes[one])
+            links += [(int(one), int(other)) for other in left[close]]
+            found.extend(left[close])
+            left = left[~close]
+    return links
+
+
 class PrefixTree:
     """Sets of numbers in ascending order, stored by shared prefixes, that finds similar ones.
 
@@ -229,12 +257,12 @@ def near_duplicates(
     """
     threshold = Fraction(similarity)
 
-    @arrow_udf("n long, one long, two long")
+    @arrow_udf("n long, one long, two long, outline binary")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = [_digest(shingles) for part in slices(texts, PIECE) for shingles in shingle_sets(part, words)]
-            columns = [np.array([r[i] for r in rows], np.uint64).view(np.int64) for i in range(3)]
-            yield pa.StructArray.from_arrays([*map(pa.array, columns)], ["n", "one", "two"])
+            rows = [(*_digest(s), outline(s)) for part in slices(texts, PIECE) for s in shingle_sets(part, words)]
+            columns = [pa.array(np.array([r[i] for r in rows], np.uint64).view(np.int64)) for i in range(3)]
+            yield pa.StructArray.from_arrays([*columns, pa.array([r[3] for r in rows], pa.binary())], ["n", "one", "two", "outline"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,9 +287,15 @@ def near_duplicates(
     shared = materialize(keys.groupBy("part").agg(
         F.min("owner").alias("least"), F.max("owner").alias("owner"), F.count("*").alias("rows")
     ).where("least != owner"))
-    often = broadcast_if_small(shared.where("rows > 2").select("part", "least"))
-    near = keys.join(often, "part").select("owner", "least").unionByName(shared.select("owner", "least"))
-    near = components(near)
+    often = broadcast_if_small(shared.where("rows > 2").select("part", "least", (F.col("rows") > ROWS).alias("crowd")))
+    # A part with too many classes for one task connects them all, each with the least.
+    alone = F.when(F.col("crowd"), F.col("owner"))
+    owners = F.array_sort(F.array_union(F.collect_set("owner"), F.array("least"))).alias("owners")
+    met = keys.join(often, "part").groupBy("part", "least", "crowd", alone).agg(owners).select("owners", "crowd")
+    met = met.unionByName(shared.where("rows = 2").select(F.array("least", "owner").alias("owners"), F.lit(False).alias("crowd")))
+    met = materialize(met.where("size(owners) > 1").distinct())
+    crowds = met.where("crowd").select(F.col("owners")[1].alias("owner"), F.col("owners")[0].alias("least"))
+    near = components(_close_classes(met.where("NOT crowd").select("owners"), sketches, threshold).unionByName(crowds))
     near = near.unionByName(near.select(F.col("root").alias("id"), "root").distinct())
     blocks = materialize(classes.join(near, F.col("one") == F.col("id")).select(F.col("first").alias("id"), "root"))
     links = _join_blocks(docs, blocks, words, threshold, task_bytes)
@@ -278,6 +312,28 @@ def _digest(shingles: np.ndarray) -> tuple[int, np.uint64, np.uint64]:
     return len(shingles), once.sum(dtype=np.uint64), mixed(once + np.uint64(1)).sum(dtype=np.uint64)
 
 
+def _close_classes(met: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links (owner, least) between classes that met in a part and can be similar by their outlines."""
+    members = materialize(met.select(F.xxhash64("owners").alias("meeting"), F.explode("owners").alias("one")))
+    classes = sketches.join(members.select("one").distinct(), "one").dropDuplicates(["one"]).select("one", "n", "outline")
+    calls = members.count() // ROWS + 1
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("meeting")
+        meeting, one, sizes = (group[c].to_numpy() for c in ("meeting", "one", "n"))
+        outlines = np.frombuffer(b"".join(group["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
+        starts = np.flatnonzero(np.diff(meeting, prepend=meeting[:1] - 1))
+        links = [
+            (start + a, start + b) for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(one)], strict=True)
+            for a, b in close_outlines(outlines[start:stop], sizes[start:stop], threshold)
+        ]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"owner": one[a], "least": one[b]})
+
+    dealt = members.join(classes, "one").withColumn("call", F.pmod("meeting", F.lit(calls)))
+    return dealt.groupBy("call").applyInArrow(compare, "owner long, least long")
+
+
 def _join_blocks(docs: DataFrame, blocks: DataFrame, words: int, threshold: Fraction, task_bytes: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of every block."""
     members = materialize(docs.join(broadcast_if_small(blocks), "id").dropDuplicates(["id"]))

@@ -198,6 +198,26 @@ def test_unrelated_short_texts_are_no_candidates():
         assert np.unique(keys, return_counts=True)[1].max() <= (30 if size < 10 else 2)
 
 
+def test_texts_that_share_a_half_are_not_joined_in_one_block(spark, monkeypatch):
+    draw = random.Random(5)
+    halves = [" ".join(str(draw.randint(0, 10**6)) for _ in range(60)) for _ in range(80)]
+    texts = [f"{a} {b}" for a, b in itertools.pairwise(halves)]
+    texts += [f"{text} more" for text in texts[:30]]
+    roots, join_blocks = [], shingle_join._join_blocks
+
+    def spy(docs, blocks, *args):
+        roots.append([r["root"] for r in blocks.collect()])
+        return join_blocks(docs, blocks, *args)
+
+    monkeypatch.setattr(shingle_join, "_join_blocks", spy)
+    expected = {(i, i - 79 if i >= 79 else i) for i in range(len(texts))}
+    for rows in (shingle_join.ROWS, 2):  # parts compared in one task, and too large for one
+        monkeypatch.setattr(shingle_join, "ROWS", rows)
+        found = shingle_join.near_duplicates(documents(spark, texts), words=5, similarity="0.8").collect()
+        assert {(r["doc_id"], r["component_id"]) for r in found} == expected
+    assert max(map(roots[0].count, roots[0])) == 2
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(100, 90)}
